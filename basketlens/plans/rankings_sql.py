@@ -59,3 +59,31 @@ SELECT category, count(*) AS purchase_count, count(price) AS priced_count,
        min(price) AS min_price, max(price) AS max_price,
        CAST(sum(price) AS DOUBLE) / count(price) AS avg_price
 FROM purchases GROUP BY category"""
+
+PURCHASE_QUALITY_REPORT_SQL = """
+WITH flags AS (
+  SELECT product, price, purchase_ts, category, ip, pd,
+         regexp_full_match(product, '\\s*') AS bad_product,
+         price < 0 AS bad_price,
+         purchase_ts < TIMESTAMPTZ '2018-01-01 02:10:15+00'
+           OR purchase_ts > TIMESTAMPTZ '2018-01-07 02:10:20+00' AS bad_ts,
+         regexp_full_match(category, '\\s*') AS bad_category,
+         ip IS NOT NULL AND NOT (
+           regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+           AND TRY_CAST(split_part(ip, '.', 1) AS INT) <= 255
+           AND TRY_CAST(split_part(ip, '.', 2) AS INT) <= 255
+           AND TRY_CAST(split_part(ip, '.', 3) AS INT) <= 255
+           AND TRY_CAST(split_part(ip, '.', 4) AS INT) <= 255) AS bad_ip,
+         purchase_ts IS NOT NULL AND pd <> CAST(timezone('UTC', purchase_ts) AS DATE) AS bad_pd
+  FROM purchases
+)
+SELECT 'product' AS column_name, count(*) FILTER (WHERE product IS NULL) AS null_count,
+       count(*) FILTER (WHERE bad_product) AS invalid_count FROM flags
+UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL),
+       count(*) FILTER (WHERE bad_price) FROM flags
+UNION ALL SELECT 'purchase_ts', count(*) FILTER (WHERE purchase_ts IS NULL),
+       count(*) FILTER (WHERE bad_ts) FROM flags
+UNION ALL SELECT 'category', count(*) FILTER (WHERE category IS NULL),
+       count(*) FILTER (WHERE bad_category) FROM flags
+UNION ALL SELECT 'ip', count(*) FILTER (WHERE ip IS NULL), count(*) FILTER (WHERE bad_ip) FROM flags
+UNION ALL SELECT 'pd', count(*) FILTER (WHERE pd IS NULL), count(*) FILTER (WHERE bad_pd) FROM flags"""
