@@ -18,10 +18,7 @@ def _unquote(field: str) -> str:
 
 _EVENT_TS = _time(f"regexp_extract(value, '({_SHAPE})', 1)")
 
-PARSED_LINES = f"""
-stripped AS (
-  SELECT *, regexp_replace(value, '\\r$', '') AS line FROM event_lines
-),
+_PARSE_STEPS = f"""
 split AS (
   SELECT *, regexp_full_match(line, '{_LINE}') AS shaped,
          {_unquote(f"regexp_extract(line, '^{_LINE}$', 1)")} AS f_product,
@@ -47,6 +44,17 @@ parsed AS (
   FROM typed
 )"""
 
+
+def parsed_lines_cte(source: str) -> str:
+    """CTEs ending in ``parsed``: every row of ``source`` with its fields, price, time and reason."""
+    return f"""
+stripped AS (
+  SELECT *, regexp_replace(value, '\\r$', '') AS line FROM {source}
+),""" + _PARSE_STEPS
+
+
+PARSED_LINES = parsed_lines_cte("event_lines")
+
 EXTRACT_EVENT_TIME_SQL = f"""
 SELECT seq, event_ts, CAST(event_ts AS DATE) AS pd
 FROM (SELECT seq, {_EVENT_TS} AS event_ts FROM event_lines) t"""

@@ -70,7 +70,7 @@ all_blocks AS (
 )"""
 
 
-def _matches(blocks: str) -> str:
+def matches_cte(blocks: str) -> str:
     return f"""
 matches AS (
   SELECT p.*, b.network, b.prefix_length, b.country
@@ -80,15 +80,15 @@ matches AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-_LOCATED = _with(VALID_BLOCKS, PURCHASE_ADDRESSES, LOCATIONS, LOCATED_BLOCKS,
-                 _matches("located_blocks"))
-_NAMED = _with(VALID_BLOCKS, PURCHASE_ADDRESSES, LOCATIONS, NAMED_BLOCKS,
-               _matches("named_blocks"))
-_ALL = _with(VALID_BLOCKS, PURCHASE_ADDRESSES, LOCATIONS, ALL_BLOCKS, _matches("all_blocks"))
+_LOCATED = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES, LOCATIONS, LOCATED_BLOCKS,
+                 matches_cte("located_blocks"))
+_NAMED = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES, LOCATIONS, NAMED_BLOCKS,
+               matches_cte("named_blocks"))
+_ALL = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES, LOCATIONS, ALL_BLOCKS, matches_cte("all_blocks"))
 
 TOP_COUNTRIES_SQL = _LOCATED + """
 SELECT country, CAST(sum(price) AS DOUBLE) AS total_money_sum FROM matches
@@ -139,7 +139,7 @@ SELECT country, category, CAST(total AS DOUBLE) AS total_money_sum FROM (
   FROM matches GROUP BY country, category) t
 WHERE n <= 10"""
 
-COUNTRY_REVENUE_LONGEST_PREFIX_SQL = _with(
+COUNTRY_REVENUE_LONGEST_PREFIX_SQL = with_ctes(
     VALID_BLOCKS, LOCATIONS, ALL_BLOCKS, PURCHASE_ADDRESSES,
     """
 numbered AS (SELECT *, row_number() OVER () AS purchase_id FROM purchase_addresses)""",
@@ -154,13 +154,13 @@ ranked AS (
 SELECT country, count(*) AS purchase_count, CAST(sum(price) AS DOUBLE) AS total_money_sum
 FROM ranked WHERE n = 1 GROUP BY country"""
 
-UNMATCHED_PURCHASES_SQL = _with(VALID_BLOCKS, PURCHASE_ADDRESSES) + """
+UNMATCHED_PURCHASES_SQL = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES) + """
 SELECT product, price, purchase_ts, category, ip, pd FROM purchase_addresses p
 WHERE address IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM valid_blocks b
   WHERE p.address > b.first_address AND p.address < b.last_address)"""
 
-CIDR_JOIN_SQL = _with(VALID_BLOCKS, PURCHASE_ADDRESSES) + """
+CIDR_JOIN_SQL = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES) + """
 SELECT p.product, p.price, p.category, p.ip, b.network
 FROM purchase_addresses p JOIN valid_blocks b
   ON p.address > b.first_address AND p.address < b.last_address"""
@@ -171,11 +171,11 @@ SELECT product, price, category, ip, country AS country_name, country_iso_code F
   FROM purchase_addresses p JOIN all_blocks b
     ON p.address > b.first_address AND p.address < b.last_address) t"""
 
-PURCHASES_IN_NETWORK_SQL = _with(PURCHASE_ADDRESSES) + """
+PURCHASES_IN_NETWORK_SQL = with_ctes(PURCHASE_ADDRESSES) + """
 SELECT product, price, purchase_ts, category, ip, pd FROM purchase_addresses
 WHERE address > 1342177280 AND address < 1610612735"""
 
-BLOCK_PURCHASE_COUNTS_SQL = _with(VALID_BLOCKS, PURCHASE_ADDRESSES) + """
+BLOCK_PURCHASE_COUNTS_SQL = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES) + """
 SELECT b.network, count(*) AS purchase_count, CAST(sum(p.price) AS DOUBLE) AS total_money_sum
 FROM purchase_addresses p JOIN valid_blocks b
   ON p.address > b.first_address AND p.address < b.last_address

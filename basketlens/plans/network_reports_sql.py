@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the block, location and address reports."""
 
-from .geo_sql import ADDRESS_OF_IP, ALL_BLOCKS, LOCATIONS, NAMED_BLOCKS, VALID_BLOCKS, _with
+from .geo_sql import ADDRESS_OF_IP, ALL_BLOCKS, LOCATIONS, NAMED_BLOCKS, VALID_BLOCKS, with_ctes
 
-CIDR_BLOCK_BOUNDS_SQL = _with(VALID_BLOCKS) + """
+CIDR_BLOCK_BOUNDS_SQL = with_ctes(VALID_BLOCKS) + """
 SELECT g.network, v.prefix_length, v.first_address, v.last_address,
        greatest(v.last_address - v.first_address - 1, 0) AS usable_hosts
 FROM geo_blocks g LEFT JOIN valid_blocks v ON g.network = v.network"""
@@ -20,11 +20,11 @@ SELECT network, geoname_id FROM geo_blocks b
 WHERE geoname_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM geo_locations l WHERE l.geoname_id = b.geoname_id)"""
 
-GEO_LOOKUP_INNER_SQL = _with(LOCATIONS) + """
+GEO_LOOKUP_INNER_SQL = with_ctes(LOCATIONS) + """
 SELECT b.network, l.country AS country_name, l.country_iso_code
 FROM geo_blocks b JOIN locs l ON b.geoname_id = l.geoname_id"""
 
-GEO_LOOKUP_LEFT_SQL = _with(LOCATIONS) + """
+GEO_LOOKUP_LEFT_SQL = with_ctes(LOCATIONS) + """
 SELECT b.network, l.country AS country_name, l.country_iso_code
 FROM geo_blocks b LEFT JOIN locs l ON b.geoname_id = l.geoname_id"""
 
@@ -33,7 +33,7 @@ SELECT b.network, l.country_name, l.country_iso_code
 FROM geo_blocks b JOIN geo_locations l ON b.geoname_id = l.geoname_id
 WHERE b.network <> '' AND l.country_name IS NOT NULL AND l.country_name <> ''"""
 
-OVERLAPPING_BLOCKS_SQL = _with(VALID_BLOCKS) + """
+OVERLAPPING_BLOCKS_SQL = with_ctes(VALID_BLOCKS) + """
 SELECT a.network AS outer_network, b.network AS inner_network,
        a.geoname_id AS outer_geoname_id, b.geoname_id AS inner_geoname_id
 FROM valid_blocks a JOIN valid_blocks b
@@ -42,12 +42,12 @@ WHERE a.network <> b.network
   AND (a.last_address - a.first_address > b.last_address - b.first_address
        OR a.network < b.network)"""
 
-COUNTRY_ADDRESS_COVERAGE_SQL = _with(VALID_BLOCKS, LOCATIONS, NAMED_BLOCKS) + """
+COUNTRY_ADDRESS_COVERAGE_SQL = with_ctes(VALID_BLOCKS, LOCATIONS, NAMED_BLOCKS) + """
 SELECT country, count(*) AS block_count,
        CAST(sum(last_address - first_address + 1) AS BIGINT) AS address_count
 FROM named_blocks GROUP BY country"""
 
-COALESCE_COUNTRY_RANGES_SQL = _with(VALID_BLOCKS, LOCATIONS, NAMED_BLOCKS) + """,
+COALESCE_COUNTRY_RANGES_SQL = with_ctes(VALID_BLOCKS, LOCATIONS, NAMED_BLOCKS) + """,
 points AS (
   SELECT first_address AS pos FROM named_blocks
   UNION SELECT last_address + 1 FROM named_blocks
