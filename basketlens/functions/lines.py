@@ -70,8 +70,11 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     fields = [F.regexp_extract("_line", LINE_PATTERN, i) for i in range(1, 6)]
     shaped = F.col("_line").rlike(LINE_PATTERN)
     staged = staged.withColumn("_shaped", shaped)
-    for name, f in zip(["_product", "_price", "_time", "_category", "_ip"], fields):
-        staged = staged.withColumn(name, F.when(F.col("_shaped"), unquote(f)))
+    raw = ["_raw_product", "_raw_price", "_raw_time", "_raw_category", "_raw_ip"]
+    staged = staged.select("*", *[F.when(F.col("_shaped"), f).alias(n)
+                                  for n, f in zip(raw, fields)])
+    staged = staged.select("*", *[unquote(F.col(r)).alias(r.replace("_raw", ""))
+                                  for r in raw])
     price = F.when(F.col("_price").rlike(PRICE_PATTERN), F.col("_price").try_cast("decimal(18,2)"))
     ts = parse_event_time("_time")
     staged = staged.withColumn("_price_v", price).withColumn("_ts", ts)

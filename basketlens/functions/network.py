@@ -37,15 +37,16 @@ def _col(c: Column | str) -> Column:
 
 
 def ipv4_to_long(ip: Column | str) -> Column:
-    """The 32-bit number of a dotted IPv4 text, or null when it is not valid."""
+    """The 32-bit number of a dotted IPv4 text, or null when it is not valid.
+
+    One anchored pattern match validates the shape; the text is split once and
+    each group read once (``greatest`` checks all four against 255).
+    """
     ip = _col(ip)
     parts = F.split(ip, r"\.", 4)
-    octets = [parts.getItem(i).try_cast("long") for i in range(4)]
-    in_range = octets[0] <= 255
-    for octet in octets[1:]:
-        in_range = in_range & (octet <= 255)
+    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
     number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(ip.rlike(IPV4_PATTERN) & in_range, number)
+    return F.when(ip.rlike(IPV4_PATTERN) & (F.greatest(*octets) <= 255), number)
 
 
 def is_valid_ipv4(ip: Column | str) -> Column:
@@ -63,19 +64,24 @@ def long_to_ipv4(number: Column | str) -> Column:
 def cidr_bounds(network: Column | str) -> Column:
     """Parse ``a.b.c.d/p`` into a struct of prefix_length, first and last address.
 
-    The struct is null for an invalid network.
+    The struct is null for an invalid network. The parsed address and prefix
+    are bound once (as the element of a one-item array handed to a lambda), so
+    the expression does not repeat the address parse for each bound.
     """
     network = _col(network)
-    address = ipv4_to_long(F.regexp_extract(network, CIDR_PATTERN, 1))
-    prefix = F.regexp_extract(network, CIDR_PATTERN, 2).try_cast("int")
-    size = F.pow(F.lit(2), F.lit(32) - prefix).cast("long")
-    first = address - F.pmod(address, size)
-    valid = network.rlike(CIDR_PATTERN) & address.isNotNull() & (prefix <= 32)
-    return F.when(valid, F.struct(
-        prefix.alias("prefix_length"),
-        first.alias("first_address"),
-        (first + size - 1).alias("last_address"),
-    ))
+    parts = F.when(network.rlike(CIDR_PATTERN), F.split(network, "/", 2))
+    parsed = F.struct(ipv4_to_long(F.get(parts, 0)).alias("a"),
+                      F.get(parts, 1).try_cast("int").alias("p"))
+
+    def bounds(s: Column) -> Column:
+        size = F.pow(F.lit(2), F.lit(32) - s["p"]).cast("long")
+        first = s["a"] - F.pmod(s["a"], size)
+        return F.when(s["a"].isNotNull() & (s["p"] <= 32), F.struct(
+            s["p"].alias("prefix_length"),
+            first.alias("first_address"),
+            (first + size - 1).alias("last_address")))
+
+    return F.transform(F.array(parsed), bounds).getItem(0)
 
 
 def address_in_block(address: Column | str, first: Column | str, last: Column | str,
@@ -98,29 +104,25 @@ def is_in_range(ip: Column | str, network: Column | str, inclusive: bool = False
 def register_is_in_range(spark: SparkSession, name: str = "is_in_range") -> None:
     """Register ``is_in_range(ip, network)`` as a SQL function.
 
-    It is a SQL-bodied function, so Spark inlines it into the plan: no Python
-    worker, and the body joins whole-stage code generation.
+    It is a SQL-bodied function, so Spark inlines it into the plan and no
+    Python worker is involved. The parsed address, network base and prefix
+    are bound once (a one-item array handed to a lambda), so each call parses
+    each text once.
     """
-    ipv4 = (
-        "CASE WHEN {v} RLIKE '{pat}' AND "
-        "try_cast(split({v}, '[.]')[0] AS BIGINT) <= 255 AND "
-        "try_cast(split({v}, '[.]')[1] AS BIGINT) <= 255 AND "
-        "try_cast(split({v}, '[.]')[2] AS BIGINT) <= 255 AND "
-        "try_cast(split({v}, '[.]')[3] AS BIGINT) <= 255 "
-        "THEN try_cast(split({v}, '[.]')[0] AS BIGINT) * 16777216 "
-        "+ try_cast(split({v}, '[.]')[1] AS BIGINT) * 65536 "
-        "+ try_cast(split({v}, '[.]')[2] AS BIGINT) * 256 "
-        "+ try_cast(split({v}, '[.]')[3] AS BIGINT) END"
-    )
     ip_pat = IPV4_PATTERN.replace("\\", "\\\\")
     net_pat = CIDR_PATTERN.replace("\\", "\\\\")
-    addr = ipv4.format(v="ip", pat=ip_pat)
-    base = ipv4.format(v=f"regexp_extract(network, '{net_pat}', 1)", pat=ip_pat)
-    prefix = f"try_cast(regexp_extract(network, '{net_pat}', 2) AS INT)"
-    size = f"shiftleft(CAST(1 AS BIGINT), 32 - {prefix})"
-    first = f"({base} - pmod({base}, {size}))"
-    last = f"({first} + {size} - 1)"
-    body = (f"coalesce(network RLIKE '{net_pat}' AND {prefix} <= 32 AND "
-            f"{first} < {addr} AND {addr} < {last}, false)")
+
+    def ipv4(v: str) -> str:
+        o = [f"try_cast(get(split({v}, '[.]', 4), {i}) AS BIGINT)" for i in range(4)]
+        return (f"CASE WHEN {v} RLIKE '{ip_pat}' AND greatest({', '.join(o)}) <= 255 "
+                f"THEN {o[0]} * 16777216 + {o[1]} * 65536 + {o[2]} * 256 + {o[3]} END")
+
+    parts = f"CASE WHEN network RLIKE '{net_pat}' THEN split(network, '/', 2) END"
+    bound = (f"named_struct('x', {ipv4('ip')}, 'b', {ipv4(f'get({parts}, 0)')}, "
+             f"'p', try_cast(get({parts}, 1) AS INT))")
+    size = "shiftleft(CAST(1 AS BIGINT), 32 - s.p)"
+    first = f"(s.b - pmod(s.b, {size}))"
+    test = (f"s -> s.p <= 32 AND {first} < s.x AND s.x < {first} + {size} - 1")
+    body = f"coalesce(transform(array({bound}), {test})[0], false)"
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING, network STRING) "
               f"RETURNS BOOLEAN RETURN {body}")

@@ -28,9 +28,15 @@ class SizedSide:
     broadcast: bool
 
 
-def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> SizedSide:
-    """Count ``df`` and hint it for broadcast when it holds at most ``max_rows`` rows."""
-    rows = df.count()
+def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+               rows: int | None = None) -> SizedSide:
+    """Hint ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    ``rows`` is a proven upper bound on the row count when the caller has one;
+    otherwise ``df`` is counted.
+    """
+    if rows is None:
+        rows = df.count()
     if rows <= max_rows:
         return SizedSide(F.broadcast(df), rows, True)
     return SizedSide(df, rows, False)

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.network import cidr_bounds
+from ..functions.network import CIDR_PATTERN, ipv4_to_long
 from .broadcast import DEFAULT_BROADCAST_ROWS, sized_side
 
 BUCKET = "_bucket"
@@ -30,15 +30,36 @@ BUCKET = "_bucket"
 def parse_blocks(blocks: DataFrame, network_col: str = "network") -> DataFrame:
     """Add prefix_length, first_address and last_address; drop invalid networks.
 
-    The parsed struct is produced by a generator so the regular expressions run
-    once per block and are not copied into later filters.
+    The parse is staged through generators (see ``once``): the network text is
+    matched and split once, the address text is read once, and the bounds are
+    plain arithmetic on those values. Every stage stays in generated code and
+    no regular expression is repeated.
     """
-    parsed = blocks.select("*", F.explode(F.array(cidr_bounds(network_col))).alias("_cidr"))
-    return (parsed.where(F.col("_cidr").isNotNull())
-            .select(*[c for c in blocks.columns],
-                    F.col("_cidr.prefix_length").alias("prefix_length"),
-                    F.col("_cidr.first_address").alias("first_address"),
-                    F.col("_cidr.last_address").alias("last_address")))
+    cols = [F.col(c) for c in blocks.columns]
+    net = F.col(network_col)
+    split = blocks.select(*cols, once(F.when(net.rlike(CIDR_PATTERN), F.split(net, "/", 2)),
+                                      "_parts"))
+    based = split.select(*cols, F.get(F.col("_parts"), 1).try_cast("int").alias("prefix_length"),
+                         once(ipv4_to_long(F.get(F.col("_parts"), 0)), "_base"))
+    valid = based.where(F.col("_base").isNotNull() & (F.col("prefix_length") <= 32))
+    size = F.pow(F.lit(2), F.lit(32) - F.col("prefix_length")).cast("long")
+    first = F.col("_base") - F.pmod(F.col("_base"), size)
+    return valid.select(*cols, "prefix_length", first.alias("first_address"),
+                        (first + size - 1).alias("last_address"))
+
+
+def bucket_rows_bound(blocks: DataFrame, bucket_bits: int = 16,
+                      network_col: str = "network") -> int:
+    """An upper bound on the rows ``index_blocks`` makes from ``blocks``.
+
+    A block of prefix p >= bucket_bits lies in one bucket; a shorter one spans
+    exactly 2**(bucket_bits - p) buckets. Computed from the prefix text alone
+    (one cheap aggregate), counting every row whose prefix is unreadable as one.
+    """
+    p = F.regexp_extract(F.col(network_col), r"/([0-9]{1,2})\z", 1).try_cast("int")
+    rows = F.when(p < bucket_bits, F.pow(F.lit(2), F.lit(bucket_bits) - p)).otherwise(1)
+    total = blocks.agg(F.sum(rows.cast("long"))).first()[0]
+    return int(total or 0)
 
 
 def once(expr: Column, name: str) -> Column:
@@ -63,11 +84,14 @@ class BlockIndex:
 
 
 def index_blocks(parsed_blocks: DataFrame, bucket_bits: int = 16, inclusive: bool = False,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> BlockIndex:
+                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 raw_blocks: DataFrame | None = None) -> BlockIndex:
     """Explode parsed blocks (with first_address, last_address) into buckets.
 
     Under the strict membership rule a block of one or two addresses holds no
-    address, so such blocks are dropped before the join.
+    address, so such blocks are dropped before the join. The broadcast
+    decision uses ``bucket_rows_bound`` of ``raw_blocks`` when given (a proven
+    upper bound that needs no parse), else a count of the exploded rows.
     """
     shift = 32 - bucket_bits
     blocks = parsed_blocks
@@ -75,7 +99,8 @@ def index_blocks(parsed_blocks: DataFrame, bucket_bits: int = 16, inclusive: boo
         blocks = blocks.where(F.col("last_address") - F.col("first_address") >= 2)
     exploded = blocks.withColumn(BUCKET, F.explode(F.sequence(
         F.shiftright("first_address", shift), F.shiftright("last_address", shift))))
-    side = sized_side(exploded, max_broadcast_rows)
+    rows = None if raw_blocks is None else bucket_rows_bound(raw_blocks, bucket_bits)
+    side = sized_side(exploded, max_broadcast_rows, rows)
     return BlockIndex(side.frame, bucket_bits, inclusive, side.broadcast, side.rows)
 
 

@@ -86,7 +86,7 @@ def block_index(blocks: DataFrame, locations: DataFrame | None = None, rule: str
         parsed = parse_blocks(blocks.select("network", "geoname_id"))
     else:
         parsed = block_countries(blocks, locations, rule)
-    return index_blocks(parsed, bucket_bits, inclusive, max_broadcast_rows)
+    return index_blocks(parsed, bucket_bits, inclusive, max_broadcast_rows, raw_blocks=blocks)
 
 
 def purchase_matches(purchases: DataFrame, index: BlockIndex,
@@ -263,9 +263,11 @@ def block_purchase_counts(spark: SparkSession, purchases: DataFrame,
                           blocks: DataFrame) -> DataFrame:
     """Purchases and money per block, querying through the SQL ``is_in_range`` function.
 
-    Purchases are aggregated per address text first; the SQL then joins each
+    Purchases are aggregated per address text first (a partial aggregate, so
+    a hot address is one row); the SQL then joins each
     text to the blocks of its address bucket and keeps the pairs the SQL
-    function accepts.
+    function accepts. A numeric bounds test runs first in the join condition,
+    so the function's text parsing runs only on candidate pairs.
     """
     register_is_in_range(spark)
     index = block_index(blocks)
@@ -282,7 +284,9 @@ def block_purchase_counts(spark: SparkSession, purchases: DataFrame,
         SELECT {hint}b.network, sum(t.n) AS purchase_count,
                CAST(sum(t.money) AS DOUBLE) AS total_money_sum
         FROM {texts} t JOIN {buckets} b
-          ON t.bucket = b._bucket AND is_in_range(t.ip, b.network)
+          ON t.bucket = b._bucket
+         AND b.first_address < t.address AND t.address < b.last_address
+         AND is_in_range(t.ip, b.network)
         GROUP BY b.network""")
 
 
