@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.network import ipv4_to_long, register_is_in_range
+from ..functions.network import ipv4_to_long, is_in_range, register_is_in_range
 from ..operators.broadcast import DEFAULT_BROADCAST_ROWS, sized_side
 from ..operators.range_join import BlockIndex, index_blocks, join_addresses, once, parse_blocks
 from ..operators.topk import global_top_k, top_k_per_group
@@ -110,9 +110,10 @@ def purchase_matches(purchases: DataFrame, index: BlockIndex,
     return join_addresses(facts, "address", index)
 
 
-def matches_for(spark_blocks: DataFrame, locations: DataFrame, purchases: DataFrame,
+def matches_for(blocks: DataFrame, locations: DataFrame, purchases: DataFrame,
                 rule: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    return purchase_matches(purchases, block_index(spark_blocks, locations, rule), group_cols)
+    """Purchase matches to blocks tied to countries under ``rule``."""
+    return purchase_matches(purchases, block_index(blocks, locations, rule), group_cols)
 
 
 def _totals(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -255,7 +256,6 @@ def enrich_purchases(purchases: DataFrame, blocks: DataFrame, locations: DataFra
 
 def purchases_in_network(purchases: DataFrame, network: str) -> DataFrame:
     """Purchases whose address lies in one given network (constant-folded bounds)."""
-    from ..functions.network import is_in_range
     return purchases.where(is_in_range(F.col("ip"), F.lit(network)))
 
 

@@ -86,3 +86,11 @@ def test_single_label_ranges_match_brute_force(spark, seed):
     df = spark.createDataFrame(intervals, "lo long, hi long, label string")
     got = sorted(tuple(r) for r in single_label_ranges(df, range_bits=28).collect())
     assert got == _brute_force_runs(intervals)
+
+
+def test_heavy_hitters_count_null_as_a_product(spark):
+    # Made-up products: null is frequent, "b" is below the reporting floor.
+    rows = [(None,)] * 300 + [("a",)] * 500 + [(f"x{i}",) for i in range(2000)] + [("b",)] * 12
+    df = spark.createDataFrame(rows, "product string")
+    got = {r.product: r.estimated_count for r in quality.approx_top_products(df).collect()}
+    assert got == {None: 300, "a": 500}

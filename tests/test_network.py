@@ -142,3 +142,10 @@ def test_shuffle_path_matches_broadcast_path(spark, sf001):
         return sorted((tuple(r) for r in rows), key=repr)
 
     assert totals(small) == totals(large)
+
+
+def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
+    from basketlens.plans import rankings
+    plan = _plan(rankings.top_products_per_category_at(spark, sf001))
+    assert "WindowGroupLimit" in plan
+    assert "TakeOrderedAndProject" in _plan(rankings.top_categories_by_count_at(spark, sf001))
