@@ -97,3 +97,27 @@ def save_csv_table(df: DataFrame, table: str, path: str | None = None) -> DataFr
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return df.sparkSession.table(table)
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file with a header, letting Spark infer the column types.
+
+    Inference reads the data an extra time; prefer ``read_csv_by_header`` with a
+    declared schema for large inputs.
+    """
+    return (spark.read.option("header", "true").option("inferSchema", "true")
+            .option("escape", '"').option("multiLine", "true").csv(path))
+
+
+def create_external_csv_table(spark: SparkSession, table: str, path: str,
+                              schema: T.StructType) -> DataFrame:
+    """Register an external table over CSV files with a header line, skipping the header.
+
+    Columns bind by position to ``schema``; trailing extra columns in the files
+    are ignored. The files stay where they are.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"""CREATE TABLE {table} ({cols}) USING csv
+                  OPTIONS ('header' 'true', 'escape' '"', 'multiLine' 'true')
+                  LOCATION '{path}'""")
+    return spark.table(table)
