@@ -216,13 +216,16 @@ def country_revenue_longest_prefix(purchases: DataFrame, blocks: DataFrame,
     Purchases are first aggregated per address text (a partial aggregate, so a
     hot address collapses before the shuffle); each text then takes the block
     with the longest prefix, ties to the smaller network text, via ``min_by``.
+    Both aggregates group by the address text, so the second reuses the first
+    one's shuffle (the block join is map-side).
     """
     index = block_index(blocks, locations, ALL)
     per_text = (purchases.groupBy("ip").agg(F.count(F.lit(1)).alias("n"),
                                             F.sum("price").alias("money"))
                 .select("ip", "n", "money", once(ipv4_to_long("ip"), "address")))
     matches = join_addresses(per_text, "address", index)
-    best = matches.groupBy("ip", "n", "money").agg(
+    best = matches.groupBy("ip").agg(
+        F.any_value("n").alias("n"), F.any_value("money").alias("money"),
         F.min_by("country", F.struct(-F.col("prefix_length"), F.col("network"))).alias("country"))
     return (_totals(best, ["country"])
             .select("country", "purchase_count", as_double("total_money_sum")))

@@ -7,7 +7,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.network import cidr_bounds, ipv4_to_long
@@ -95,8 +95,10 @@ def overlapping_blocks(blocks: DataFrame) -> DataFrame:
         F.col("prefix_length").alias("outer_prefix"),
         F.col("first_address").alias("outer_first"),
         F.expr("shiftright(first_address, 32 - prefix_length)").alias("outer_key"))
-    lengths = sized_side(parsed.select(F.col("prefix_length").alias("p")).distinct())
-    inner = (parsed.join(lengths.frame, F.col("p") <= F.col("prefix_length"))
+    lengths = sized_side(parsed.select(F.col("prefix_length").alias("p")).distinct(),
+                         max_rows=33)
+    inner = (parsed.withColumn("p", F.explode(F.sequence(F.lit(0), F.col("prefix_length"))))
+             .join(lengths.frame, "p", "left_semi")
              .select(F.col("network").alias("inner_network"),
                      F.col("geoname_id").alias("inner_geoname_id"),
                      F.col("prefix_length").alias("inner_prefix"),

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the block, location and address reports."""
 
-from .geo_sql import ADDRESS_OF_IP, ALL_BLOCKS, LOCATIONS, NAMED_BLOCKS, VALID_BLOCKS, with_ctes
+from .geo_sql import ADDRESS_OF_IP, LOCATIONS, NAMED_BLOCKS, VALID_BLOCKS, with_ctes
 
 CIDR_BLOCK_BOUNDS_SQL = with_ctes(VALID_BLOCKS) + """
 SELECT g.network, v.prefix_length, v.first_address, v.last_address,
@@ -70,4 +70,3 @@ runs AS (SELECT *, sum(new_run) OVER (ORDER BY lo) AS run FROM flagged)
 SELECT min(lo) AS range_start, max(hi) AS range_end, any_value(country) AS country
 FROM runs GROUP BY run"""
 
-__all__ = [name for name in dir() if name.endswith("_SQL")] + ["ALL_BLOCKS"]
