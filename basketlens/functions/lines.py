@@ -82,7 +82,10 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
               .when(~F.col("_shaped"), F.lit("fields"))
               .when(F.col("_price_v").isNull(), F.lit("price"))
               .when(F.col("_ts").isNull(), F.lit("time")))
-    staged = staged.withColumn("reason", reason)
+    # Pinned by a generator: filters on the reason (well-formed or malformed
+    # rows) then stay above it instead of being pushed down and re-running
+    # the whole parse.
+    staged = staged.select("*", F.explode(F.array(reason)).alias("reason"))
     ok = F.col("reason").isNull()
     out = staged.select(
         *lines.columns,

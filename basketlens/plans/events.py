@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.lines import event_time, malformed, parse_lines, well_formed
 from ..functions.timeutil import utc_date
+from ..operators.range_join import once
 from ..session import work_path
 from ..sources import tables
 
@@ -51,8 +52,8 @@ def malformed_line_report(lines: DataFrame) -> DataFrame:
 
 def late_lines_by_day(lines: DataFrame) -> DataFrame:
     """Lines arriving on a later UTC day than their event day, per (event day, arrival day)."""
-    days = lines.select(utc_date(event_time("value")).alias("event_day"),
-                        utc_date("received_at").alias("arrival_day"))
+    days = lines.select(utc_date("received_at").alias("arrival_day"),
+                        once(utc_date(event_time("value")), "event_day"))
     return (days.where(F.col("arrival_day") > F.col("event_day"))
             .groupBy("event_day", "arrival_day").agg(F.count(F.lit(1)).alias("line_count")))
 
