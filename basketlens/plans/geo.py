@@ -144,6 +144,19 @@ def country_revenue(purchases: DataFrame, blocks: DataFrame, locations: DataFram
             .select("country", "purchase_count", as_double("total_money_sum")))
 
 
+def country_revenue_inclusive(purchases: DataFrame, blocks: DataFrame,
+                              locations: DataFrame) -> DataFrame:
+    """Matches and money per country when a block's first and last address count as inside.
+
+    The usual rule leaves the network and broadcast addresses (and all of a
+    /31 or /32) outside; real geolocation data assigns them too. Comparing the
+    two shows how much money the strict rule leaves unassigned.
+    """
+    index = block_index(blocks, locations, LOCATED, inclusive=True)
+    return (_totals(purchase_matches(purchases, index), ["country"])
+            .select("country", "purchase_count", as_double("total_money_sum")))
+
+
 def country_revenue_by_day(purchases: DataFrame, blocks: DataFrame,
                            locations: DataFrame) -> DataFrame:
     """Matches and money per stored day partition and country."""
@@ -316,6 +329,10 @@ def country_revenue_at(spark: SparkSession, folder: str) -> DataFrame:
     return country_revenue(*_geo(spark, folder))
 
 
+def country_revenue_inclusive_at(spark: SparkSession, folder: str) -> DataFrame:
+    return country_revenue_inclusive(*_geo(spark, folder))
+
+
 def country_revenue_by_day_at(spark: SparkSession, folder: str) -> DataFrame:
     return country_revenue_by_day(*_geo(spark, folder))
 

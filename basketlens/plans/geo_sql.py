@@ -180,3 +180,10 @@ SELECT b.network, count(*) AS purchase_count, CAST(sum(p.price) AS DOUBLE) AS to
 FROM purchase_addresses p JOIN valid_blocks b
   ON p.address > b.first_address AND p.address < b.last_address
 GROUP BY b.network"""
+
+COUNTRY_REVENUE_INCLUSIVE_SQL = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES, LOCATIONS,
+                                          LOCATED_BLOCKS) + """
+SELECT b.country, count(*) AS purchase_count, CAST(sum(p.price) AS DOUBLE) AS total_money_sum
+FROM purchase_addresses p JOIN located_blocks b
+  ON p.address >= b.first_address AND p.address <= b.last_address
+GROUP BY b.country"""
