@@ -165,17 +165,57 @@ def attached_purchases(spark: SparkSession, raw_table: str) -> DataFrame:
     return well_formed(parse_lines(spark.table(raw_table))).select(*WAREHOUSE_COLUMNS)
 
 
+def _swap_in(fs, path_of, directory: str, staged: str, backup: str) -> None:
+    fs.mkdirs(path_of(backup).getParent())
+    if not fs.rename(path_of(directory), path_of(backup)):
+        raise RuntimeError(f"could not move {directory} aside")
+    if not fs.rename(path_of(staged), path_of(directory)):
+        fs.rename(path_of(backup), path_of(directory))
+        raise RuntimeError(f"could not swap in the compacted {directory}")
+
+
+def finish_interrupted_compactions(spark: SparkSession, root: str) -> list[str]:
+    """Complete swaps that a failed compaction run left half done.
+
+    A day whose old directory was already moved to ``_replaced/<run>`` but whose
+    compacted files are still staged in ``_compacting/<run>`` gets the staged
+    files renamed into place. Returns the day directories repaired.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path_of = jvm.org.apache.hadoop.fs.Path
+    base = root.rstrip("/")
+    pattern = path_of(f"{base}/_compacting/*/events/*/*/*")
+    fs = pattern.getFileSystem(conf)
+    repaired = []
+    for status in fs.globStatus(pattern) or []:
+        staged = status.getPath()
+        day = staged.getName()
+        month = staged.getParent().getName()
+        year = staged.getParent().getParent().getName()
+        run = staged.getParent().getParent().getParent().getParent().getName()
+        directory = f"{base}/events/{year}/{month}/{day}"
+        backup = f"{base}/_replaced/{run}/events/{year}/{month}/{day}"
+        if fs.exists(path_of(backup)) and not fs.exists(path_of(directory)):
+            if not fs.rename(staged, path_of(directory)):
+                raise RuntimeError(f"could not finish the swap of {directory}")
+            repaired.append(directory)
+    return repaired
+
+
 def compact_day_partitions(spark: SparkSession, root: str,
                            target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite each landed day's small files into few large files, same layout.
 
     For each day directory the lines are rewritten (in a staging folder under
-    ``root/_compacting``) into ceil(size / target) files. Only after every day
-    is written are the directories swapped: the old directory is moved to
+    ``root/_compacting/<run>``) into ceil(size / target) files. Only after every
+    day is written are the directories swapped: the old directory is moved to
     ``root/_replaced/<run>`` and the new one renamed into place, so a reader
-    never sees a day half rewritten. Nothing is deleted. Folders starting
+    never sees a day half rewritten. Nothing is deleted. A run first finishes
+    any swap an earlier, interrupted run left half done. Folders starting
     with ``_`` are skipped by Spark's file listing.
     """
+    finish_interrupted_compactions(spark, root)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path_of = jvm.org.apache.hadoop.fs.Path
@@ -193,13 +233,7 @@ def compact_day_partitions(spark: SparkSession, root: str,
          .write.mode("errorifexists").option("lineSep", "\n").text(staged))
         plan.append((directory, staged, f"{base}/_replaced/{run}/events/{rel}"))
     for directory, staged, backup in plan:
-        fs = path_of(directory).getFileSystem(conf)
-        fs.mkdirs(path_of(backup).getParent())
-        if not fs.rename(path_of(directory), path_of(backup)):
-            raise RuntimeError(f"could not move {directory} aside")
-        if not fs.rename(path_of(staged), path_of(directory)):
-            fs.rename(path_of(backup), path_of(directory))
-            raise RuntimeError(f"could not swap in the compacted {directory}")
+        _swap_in(path_of(directory).getFileSystem(conf), path_of, directory, staged, backup)
     return compacted_lines(spark, root)
 
 

@@ -147,3 +147,18 @@ def test_running_counts_survive_restart(spark):
             aggregates.category_counts(ingest.read_event_files(spark, source)), result, ckpt))
     got = {r.category: r.purchase_count for r in aggregates.latest_result(spark, result).collect()}
     assert got == {"wear": 3, "office": 1, "jewellery": 1}
+
+
+def test_interrupted_compaction_is_finished_on_the_next_run(spark):
+    files = {f"events/2018/01/02/f{i}.csv": [EVENTS[i % 7][2]] for i in range(5)}
+    root = _landed_root(files)
+    before = sorted(tuple(r) for r in warehouse.compacted_lines(spark, root).collect())
+    # Simulate a run that stopped after moving the old day aside.
+    day = os.path.join(root, "events/2018/01/02")
+    staged = os.path.join(root, "_compacting/r1/events/2018/01/02")
+    spark.read.option("lineSep", "\n").text(day).coalesce(1).write.text(staged)
+    os.makedirs(os.path.join(root, "_replaced/r1/events/2018/01"))
+    os.rename(day, os.path.join(root, "_replaced/r1/events/2018/01/02"))
+    assert warehouse.finish_interrupted_compactions(spark, root) == [f"{root}/events/2018/01/02"]
+    after = sorted(tuple(r) for r in warehouse.compact_day_partitions(spark, root).collect())
+    assert before == after
