@@ -8,10 +8,10 @@ the range test as a residual condition. Overlapping blocks still all match,
 and no candidate is capped.
 
 The block side is a dimension that does not grow with the event data. Its
-exploded size is counted; when it is bounded it is broadcast, so the large
-address side is never shuffled (and a hot address costs nothing extra).
-Otherwise both sides are shuffled on the bucket and adaptive execution's
-skew-join rule splits hot buckets.
+size is bounded before it is broadcast, so the large address side is never
+shuffled (and a hot address costs nothing extra). Otherwise both sides are
+shuffled on the bucket, and the few hot buckets are split off into a
+broadcast join of their own blocks (see ``join_addresses``).
 """
 
 from __future__ import annotations
@@ -104,24 +104,63 @@ def index_blocks(parsed_blocks: DataFrame, bucket_bits: int = 16, inclusive: boo
     return BlockIndex(side.frame, bucket_bits, inclusive, side.broadcast, side.rows)
 
 
+def _range_condition(f: DataFrame, b: DataFrame, address_col: str, inclusive: bool):
+    x = f[address_col]
+    cond = [f["_fact_bucket"] == b[BUCKET]]
+    if inclusive:
+        cond += [b["first_address"] <= x, x <= b["last_address"]]
+    else:
+        cond += [b["first_address"] < x, x < b["last_address"]]
+    return cond
+
+
+def hot_buckets(facts: DataFrame, bucket_col: str, share: float) -> list[int]:
+    """Buckets holding more than ``share`` of the rows (at most 1/share of them).
+
+    One aggregate over the bucket column; its result has at most one row per
+    bucket (2**bucket_bits), and only the few hot ones reach the driver.
+    """
+    counts = facts.groupBy(bucket_col).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    if total == 0:
+        return []
+    rows = counts.where(F.col("count") > F.lit(share * total)).select(bucket_col).collect()
+    return [r[0] for r in rows]
+
+
 def join_addresses(facts: DataFrame, address_col: str, index: BlockIndex,
-                   how: str = "inner") -> DataFrame:
+                   how: str = "inner", hot_share: float | None = 0.01) -> DataFrame:
     """Join rows carrying a parsed address (``bigint``) to every block containing it.
 
     ``how`` is ``inner`` (one row per match), ``left_anti`` (rows in no block)
     or ``left_semi`` (rows in at least one block). The bucket column is dropped
     from the result.
+
+    With a broadcast index the join is map-side. Otherwise it shuffles on the
+    bucket, and hot buckets (each over ``hot_share`` of the fact rows, found by
+    one counting pass) are split off: their rows join a broadcast of only
+    those buckets' blocks, whose size is checked, while the other rows take
+    the shuffle join. A fact row only ever matches blocks of its own bucket, so
+    the union is exact. ``hot_share=None`` skips the split and leaves skew to
+    adaptive execution.
     """
     shift = 32 - index.bucket_bits
     f = facts.where(F.col(address_col).isNotNull()).withColumn(
         "_fact_bucket", F.shiftright(F.col(address_col), shift))
     b = index.frame
-    cond = [f["_fact_bucket"] == b[BUCKET]]
-    x = f[address_col]
-    if index.inclusive:
-        cond += [b["first_address"] <= x, x <= b["last_address"]]
-    else:
-        cond += [b["first_address"] < x, x < b["last_address"]]
-    joined = f.join(b, cond, how)
     drop = ["_fact_bucket"] + ([BUCKET] if how == "inner" else [])
-    return joined.drop(*drop)
+    if index.broadcast or hot_share is None:
+        return f.join(b, _range_condition(f, b, address_col, index.inclusive), how).drop(*drop)
+    hot = hot_buckets(f, "_fact_bucket", hot_share)
+    if not hot:
+        return f.join(b, _range_condition(f, b, address_col, index.inclusive), how).drop(*drop)
+    is_hot = F.col("_fact_bucket").isin(hot)
+    hot_blocks = sized_side(b.where(F.col(BUCKET).isin(hot)))
+    f_hot, f_rest = f.where(is_hot), f.where(~is_hot)
+    b_rest = b.where(~F.col(BUCKET).isin(hot))
+    part_hot = f_hot.join(hot_blocks.frame,
+                          _range_condition(f_hot, hot_blocks.frame, address_col, index.inclusive),
+                          how)
+    part_rest = f_rest.join(b_rest, _range_condition(f_rest, b_rest, address_col,
+                                                      index.inclusive), how)
+    return part_hot.unionByName(part_rest).drop(*drop)

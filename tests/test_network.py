@@ -149,3 +149,22 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
     plan = _plan(rankings.top_products_per_category_at(spark, sf001))
     assert "WindowGroupLimit" in plan
     assert "TakeOrderedAndProject" in _plan(rankings.top_categories_by_count_at(spark, sf001))
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_hot_bucket_split_is_exact(spark, sf001, how):
+    from basketlens.operators.range_join import join_addresses, once
+    purchases = tables.purchases(spark, sf001)
+    blocks = tables.geo_blocks(spark, sf001)
+    facts = purchases.select("product", "price", once(ipv4_to_long("ip"), "address"))
+    small = geo.block_index(blocks)
+    large = geo.block_index(blocks, max_broadcast_rows=0)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select("product", "price", "address").collect()),
+                      key=repr)
+
+    want = rows(join_addresses(facts, "address", small, how))
+    # A low share makes the hot address's bucket (and some others) take the split path.
+    assert rows(join_addresses(facts, "address", large, how, hot_share=0.005)) == want
+    assert rows(join_addresses(facts, "address", large, how, hot_share=None)) == want
