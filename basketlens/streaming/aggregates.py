@@ -22,6 +22,7 @@ from ..functions.lines import parse_lines, well_formed
 from ..functions.network import ipv4_to_long
 from ..functions.timeutil import utc_date
 from ..operators.range_join import BlockIndex, join_addresses, once
+from ..plans.events import late_lines_by_day
 
 
 def stream_purchases(lines: DataFrame) -> DataFrame:
@@ -42,10 +43,23 @@ def daily_category_revenue(lines: DataFrame) -> DataFrame:
                  F.sum("price").alias("total_money_sum")))
 
 
+def late_lines(lines: DataFrame) -> DataFrame:
+    """Per (event day, arrival day): lines that arrived on a later UTC day than their event.
+
+    The same transform as the batch report, kept running: a monitor of how late
+    the stream delivers. Lines without an event time are left out.
+    """
+    return late_lines_by_day(lines)
+
+
 def country_revenue(lines: DataFrame, index: BlockIndex) -> DataFrame:
-    """Per country: matches and money, joining the stream to static indexed blocks."""
+    """Per country: matches and money, joining the stream to static indexed blocks.
+
+    A stream cannot be counted ahead of the join, so hot buckets are not split
+    off here; with a broadcast index (the usual case) the join is map-side.
+    """
     facts = stream_purchases(lines).select("price", once(ipv4_to_long("ip"), "address"))
-    matches = join_addresses(facts, "address", index)
+    matches = join_addresses(facts, "address", index, hot_share=None)
     return (matches.groupBy("country")
             .agg(F.count(F.lit(1)).alias("purchase_count"),
                  F.sum("price").alias("total_money_sum")))
