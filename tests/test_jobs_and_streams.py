@@ -162,3 +162,18 @@ def test_interrupted_compaction_is_finished_on_the_next_run(spark):
     assert warehouse.finish_interrupted_compactions(spark, root) == [f"{root}/events/2018/01/02"]
     after = sorted(tuple(r) for r in warehouse.compact_day_partitions(spark, root).collect())
     assert before == after
+
+
+def test_command_line_jobs(spark, capsys):
+    from basketlens.__main__ import main
+    root = _landed_root({
+        "events/2018/01/01/a.csv": [EVENTS[0][2], EVENTS[2][2]],
+        "events/2018/01/03/b.csv": [EVENTS[1][2], EVENTS[5][2]],
+    })
+    base = tempfile.mkdtemp(prefix="cli-")
+    db = f"c{uuid.uuid4().hex[:8]}"
+    main(["load-days", root, db, "purchases", f"{base}/t", f"{base}/q"])
+    main(["reload-day", root, f"{db}.purchases", "2018-01-03"])
+    main(["compact-days", root])
+    printed = capsys.readouterr().out.split()
+    assert printed == ["3", "3", "4"]
