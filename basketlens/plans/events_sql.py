@@ -46,7 +46,7 @@ parsed AS (
 
 
 def parsed_lines_cte(source: str) -> str:
-    """CTEs ending in ``parsed``: every row of ``source`` with its fields, price, time and reason."""
+    """CTEs ending in ``parsed``: each row of ``source`` with fields, price, time, reason."""
     return f"""
 stripped AS (
   SELECT *, regexp_replace(value, '\\r$', '') AS line FROM {source}

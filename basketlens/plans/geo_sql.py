@@ -12,7 +12,8 @@ _OCTET = "TRY_CAST(split_part({t}, '.', {i}) AS BIGINT)"
 
 def _address(text: str) -> str:
     o = [_OCTET.format(t=text, i=i) for i in range(1, 5)]
-    return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}') "
+    shape = "[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}"
+    return (f"CASE WHEN regexp_full_match({text}, '{shape}') "
             f"AND {o[0]} <= 255 AND {o[1]} <= 255 AND {o[2]} <= 255 AND {o[3]} <= 255 "
             f"THEN {o[0]} * 16777216 + {o[1]} * 65536 + {o[2]} * 256 + {o[3]} END")
 

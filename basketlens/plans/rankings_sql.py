@@ -85,5 +85,7 @@ UNION ALL SELECT 'purchase_ts', count(*) FILTER (WHERE purchase_ts IS NULL),
        count(*) FILTER (WHERE bad_ts) FROM flags
 UNION ALL SELECT 'category', count(*) FILTER (WHERE category IS NULL),
        count(*) FILTER (WHERE bad_category) FROM flags
-UNION ALL SELECT 'ip', count(*) FILTER (WHERE ip IS NULL), count(*) FILTER (WHERE bad_ip) FROM flags
-UNION ALL SELECT 'pd', count(*) FILTER (WHERE pd IS NULL), count(*) FILTER (WHERE bad_pd) FROM flags"""
+UNION ALL SELECT 'ip', count(*) FILTER (WHERE ip IS NULL),
+       count(*) FILTER (WHERE bad_ip) FROM flags
+UNION ALL SELECT 'pd', count(*) FILTER (WHERE pd IS NULL),
+       count(*) FILTER (WHERE bad_pd) FROM flags"""

@@ -22,7 +22,8 @@ def test_size_ranges_and_lists(spark):
     assert 0 <= stats[0] <= stats[1] <= 5000
     start = dt.datetime(2018, 1, 1, 2, 10, 15, tzinfo=dt.timezone.utc)
     end = dt.datetime(2018, 1, 7, 2, 10, 20, tzinfo=dt.timezone.utc)
-    assert start <= stats[2].astimezone(dt.timezone.utc) <= stats[3].astimezone(dt.timezone.utc) <= end
+    first, last = (stats[i].astimezone(dt.timezone.utc) for i in (2, 3))
+    assert start <= first <= last <= end
     assert stats.bad_ip == 0
     assert {r.product for r in df.select("product").distinct().collect()} <= set(PRODUCTS)
     assert {r.category for r in df.select("category").distinct().collect()} == set(CATEGORIES)

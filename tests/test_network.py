@@ -14,7 +14,8 @@ from basketlens.functions.network import (cidr_bounds, ipv4_to_long, is_in_range
 from basketlens.plans import geo
 from basketlens.sources import tables
 
-# (ip, network, strict result, inclusive result)
+# Made-up addresses and networks: (ip, network, strict result, inclusive result).
+CASE_SCHEMA = "ip string, network string, strict boolean, incl boolean"
 CIDR_CASES = [
     ("127.128.129.130", "127.128.129.0/24", True, True),
     ("192.168.56.25", "192.168.56.0/24", True, True),
@@ -44,7 +45,7 @@ CIDR_CASES = [
 
 
 def test_cidr_cases(spark):
-    df = spark.createDataFrame(CIDR_CASES, "ip string, network string, strict boolean, incl boolean")
+    df = spark.createDataFrame(CIDR_CASES, CASE_SCHEMA)
     got = df.select("strict", "incl", is_in_range("ip", "network").alias("s"),
                     is_in_range("ip", "network", inclusive=True).alias("i")).collect()
     for row, case in zip(got, CIDR_CASES):
@@ -54,7 +55,7 @@ def test_cidr_cases(spark):
 
 def test_sql_function_agrees(spark):
     register_is_in_range(spark)
-    df = spark.createDataFrame(CIDR_CASES, "ip string, network string, strict boolean, incl boolean")
+    df = spark.createDataFrame(CIDR_CASES, CASE_SCHEMA)
     df.createOrReplaceTempView("cidr_cases")
     got = spark.sql("SELECT strict, is_in_range(ip, network) AS s FROM cidr_cases").collect()
     assert all(r.s == r.strict for r in got)
