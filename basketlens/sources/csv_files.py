@@ -28,6 +28,8 @@ TABLE_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    # Lines end in \n only, so a carriage return inside a value is kept as is.
+    "lineSep": "\n",
 }
 
 #: Rows per output file; bounds file size so a non-splittable multi-line read
@@ -58,10 +60,12 @@ def write_purchases_csv(purchases: DataFrame, path: str) -> None:
 def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read day-partitioned purchase CSV back with the purchases schema.
 
-    An unquoted empty field is null; a quoted empty field is empty text.
+    An unquoted empty field is null; a quoted empty field is empty text. Lines
+    end in ``\n`` only, so carriage returns inside values read back unchanged.
     """
     return (spark.read.schema(schemas.PURCHASES)
             .option("escape", '"').option("nullValue", "\u0000").option("multiLine", "true")
+            .option("lineSep", "\n")
             .option("timestampFormat", EVENT_TIME_FORMAT).option("timeZone", "UTC")
             .option("mode", "PERMISSIVE")
             .csv(path))

@@ -102,3 +102,14 @@ def test_purchases_csv_round_trip_keeps_null_and_empty(spark):
                    if f.endswith(".txt") and "2018-01-02" in dp)
     assert '"plain","1.00","02-01-2018 03:04:05","wear","1.2.3.4"' in text
     assert '"","-2.50","02-01-2018 03:04:05",""," 1.2.3.4"' in text
+
+
+def test_saved_table_round_trip_keeps_odd_text(spark):
+    from basketlens.session import unique_name
+    from basketlens.sources.csv_files import save_csv_table
+    # Made-up values with every awkward character class the text codec must carry.
+    values = ["a\rb", "", None, 'q"u,o', "x\n", "\t", "é ü €", "\r\n", " lead", "trail "]
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "text string, n long")
+    path = os.path.join(tempfile.mkdtemp(prefix="tbl-"), "t")
+    back = save_csv_table(df, unique_name("odd_text"), path).collect()
+    assert sorted((r.n, r.text) for r in back) == sorted((i, v) for i, v in enumerate(values))
