@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.network import ipv4_to_long
@@ -68,21 +68,31 @@ def approx_top_products(purchases: DataFrame, support: float = 0.005,
                         report_share: float = 0.0075) -> DataFrame:
     """Heavy-hitter products: every product with at least 1% of rows, none below 0.5%.
 
-    Pass 1 finds candidates with Spark's one-pass frequent-items sketch
-    (``freqItems``): every product above ``support`` of the rows is a candidate,
-    and there are at most about 1/support of them. Pass 2 counts only the
-    candidates (a broadcast semi-join and a tiny aggregate) and keeps those at
-    or above ``report_share`` of the rows; the reported counts are exact.
+    Two passes over the purchases. Pass 1 finds candidates with Spark's
+    one-pass frequent-items sketch (``freqItems``): every product above
+    ``support`` of the rows is a candidate, and there are at most about
+    1/support of them. Pass 2 marks candidate rows with a broadcast left join
+    and counts, in one small aggregate, each candidate and all rows together;
+    products at or above ``report_share`` of the rows are reported with their
+    exact counts. Null is a product like any other.
     """
-    total = purchases.count()
     candidates = (purchases.stat.freqItems(["product"], support)
-                  .select(F.explode("product_freqItems").alias("product")))
-    cands = sized_side(candidates, max_rows=int(4 / support) + 16)
-    counted = (purchases.select("product")
-               .join(cands.frame, purchases["product"].eqNullSafe(cands.frame["product"]),
-                     "left_semi")
-               .groupBy("product").agg(F.count(F.lit(1)).alias("estimated_count")))
-    return counted.where(F.col("estimated_count") >= F.lit(report_share * total))
+                  .select(F.explode("product_freqItems").alias("_cand_product"))
+                  .withColumn("_cand", F.lit(True)))
+    # The sketch keeps at most 1/support counters, so this bound is proven.
+    bound = int(1 / support) + 1
+    cands = sized_side(candidates, max_rows=bound, rows=bound)
+    marked = purchases.select("product").join(
+        cands.frame, F.col("product").eqNullSafe(F.col("_cand_product")), "left")
+    is_candidate = F.col("_cand").isNotNull()
+    counts = (marked.groupBy(is_candidate.alias("is_candidate"),
+                             F.when(is_candidate, F.col("product")).alias("product"))
+              .agg(F.count(F.lit(1)).alias("estimated_count")))
+    total = F.sum("estimated_count").over(Window.partitionBy())
+    return (counts.withColumn("_total", total)
+            .where(F.col("is_candidate")
+                   & (F.col("estimated_count") >= F.lit(report_share) * F.col("_total")))
+            .select("product", "estimated_count"))
 
 
 # ---------------------------------------------------------------- entry points
