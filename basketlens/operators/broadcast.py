@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Default row limit for a broadcast side. At the few dozen bytes per row of a
-#: parsed block or location this stays far below executor memory.
+#: parsed block or location this stays far below executor memory. A session
+#: can change it with ``spark.basketlens.maxBroadcastRows``.
 DEFAULT_BROADCAST_ROWS = 4_000_000
+MAX_ROWS_CONF = "spark.basketlens.maxBroadcastRows"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,8 @@ def sized_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     ``rows`` is a proven upper bound on the row count when the caller has one;
     otherwise ``df`` is counted.
     """
+    if max_rows == DEFAULT_BROADCAST_ROWS:
+        max_rows = int(df.sparkSession.conf.get(MAX_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
     if rows is None:
         rows = df.count()
     if rows <= max_rows:

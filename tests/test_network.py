@@ -169,3 +169,14 @@ def test_hot_bucket_split_is_exact(spark, sf001, how):
     # A low share makes the hot address's bucket (and some others) take the split path.
     assert rows(join_addresses(facts, "address", large, how, hot_share=0.005)) == want
     assert rows(join_addresses(facts, "address", large, how, hot_share=None)) == want
+
+
+def test_broadcast_limit_follows_session_setting(spark, sf001):
+    from basketlens.operators.broadcast import MAX_ROWS_CONF
+    blocks = tables.geo_blocks(spark, sf001)
+    spark.conf.set(MAX_ROWS_CONF, "10")
+    try:
+        assert not geo.block_index(blocks).broadcast
+    finally:
+        spark.conf.unset(MAX_ROWS_CONF)
+    assert geo.block_index(blocks).broadcast
