@@ -177,3 +177,17 @@ def test_command_line_jobs(spark, capsys):
     main(["compact-days", root])
     printed = capsys.readouterr().out.split()
     assert printed == ["3", "3", "4"]
+
+
+def test_event_time_is_the_same_for_stream_and_batch(spark):
+    from basketlens.plans import events
+    work = tempfile.mkdtemp(prefix="evt-")
+    _write_events(spark, EVENTS, f"{work}/src")
+    stream = events.extract_event_time(ingest.read_event_files(spark, f"{work}/src"))
+    q = (stream.writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start())
+    ingest.await_all(q)
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").collect())
+    batch = sorted(tuple(r) for r in events.extract_event_time(
+        spark.createDataFrame(EVENTS, schemas.EVENT_LINES)).collect())
+    assert streamed == batch
