@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,14 +113,19 @@ def load_day_partitions(spark: SparkSession, root: str, table: str,
                         quarantine_path: str) -> DataFrame:
     """Append every landed day under ``root`` into its ``pd`` partition of ``table``.
 
-    One job reads all day directories, parses each line and writes the
-    well-formed rows with dynamic partitioning; malformed lines go to the
-    quarantine with their file path and reason. Source files stay in place.
+    All day directories are read and each line parsed once: the parsed rows
+    are persisted to executor disk (recomputed from the files if an executor
+    is lost), malformed lines go to the quarantine with their file path and
+    reason, and well-formed rows are appended with dynamic partitioning.
+    Source files stay in place.
     """
-    parsed = parsed_landed_lines(spark, root)
-    (malformed(parsed).select("file_path", "value", "reason")
-     .write.mode("append").parquet(quarantine_path))
-    well_formed(parsed).select(*WAREHOUSE_COLUMNS).write.insertInto(table)
+    parsed = parsed_landed_lines(spark, root).persist(StorageLevel.DISK_ONLY)
+    try:
+        (malformed(parsed).select("file_path", "value", "reason")
+         .write.mode("append").parquet(quarantine_path))
+        well_formed(parsed).select(*WAREHOUSE_COLUMNS).write.insertInto(table)
+    finally:
+        parsed.unpersist()
     return spark.table(table)
 
 
