@@ -1,10 +1,11 @@
-"""Broadcast a join side only after its size has been measured.
+"""Broadcast a join side only behind a proven size bound.
 
 A broadcast copies a table to every executor, so it is only safe for a side
-whose size is bounded. Dimension tables (network blocks, locations) are
-bounded by construction, but their size is still counted before the hint is
-given; above the limit the join falls back to a shuffle join that Spark's
-adaptive execution can re-plan and de-skew at run time.
+whose size is bounded. Dimension tables (network blocks, locations) do not
+grow with the event data, but their size is still proven before the hint is
+given: either by a bound the caller derives (the block index's bucket rows
+follow from the prefix lengths) or by counting. Above the limit the join
+falls back to a shuffle join.
 """
 
 from __future__ import annotations
