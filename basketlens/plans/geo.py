@@ -245,6 +245,22 @@ def country_revenue_longest_prefix(purchases: DataFrame, blocks: DataFrame,
             .select("country", "purchase_count", as_double("total_money_sum")))
 
 
+def purchases_by_network_flags(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Matches and money by the blocks' anonymous-proxy and satellite-provider flags.
+
+    Shows how much of the shop's money arrives through anonymizing proxies or
+    satellite links, where an address says little about the buyer's country.
+    Every valid block counts, whatever its location.
+    """
+    parsed = parse_blocks(blocks.select("network", "is_anonymous_proxy",
+                                        "is_satellite_provider"))
+    index = index_blocks(parsed, raw_blocks=blocks)
+    return (_totals(purchase_matches(purchases, index),
+                    ["is_anonymous_proxy", "is_satellite_provider"])
+            .select("is_anonymous_proxy", "is_satellite_provider", "purchase_count",
+                    as_double("total_money_sum")))
+
+
 def unmatched_purchases(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     """Purchases with a valid address that lies in no valid block."""
     index = block_index(blocks)
@@ -366,6 +382,11 @@ def country_revenue_longest_prefix_at(spark: SparkSession, folder: str) -> DataF
     return country_revenue_longest_prefix(*_geo(spark, folder))
 
 
+def purchases_by_network_flags_at(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases_by_network_flags(tables.purchases(spark, folder),
+                                      tables.geo_blocks(spark, folder))
+
+
 def unmatched_purchases_at(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_purchases(tables.purchases(spark, folder), tables.geo_blocks(spark, folder))
 

@@ -188,3 +188,11 @@ SELECT b.country, count(*) AS purchase_count, CAST(sum(p.price) AS DOUBLE) AS to
 FROM purchase_addresses p JOIN located_blocks b
   ON p.address >= b.first_address AND p.address <= b.last_address
 GROUP BY b.country"""
+
+PURCHASES_BY_NETWORK_FLAGS_SQL = with_ctes(VALID_BLOCKS, PURCHASE_ADDRESSES) + """
+SELECT g.is_anonymous_proxy, g.is_satellite_provider, count(*) AS purchase_count,
+       CAST(sum(p.price) AS DOUBLE) AS total_money_sum
+FROM purchase_addresses p
+JOIN valid_blocks b ON p.address > b.first_address AND p.address < b.last_address
+JOIN geo_blocks g ON g.network = b.network
+GROUP BY g.is_anonymous_proxy, g.is_satellite_provider"""
