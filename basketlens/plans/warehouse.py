@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -104,22 +105,31 @@ def create_warehouse_table(spark: SparkSession, database: str, table: str, locat
     return name
 
 
-def parsed_landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Landed lines under ``root`` parsed into purchase fields, with pd from the path."""
-    return parse_lines(landed.read_landed_days(spark, root))
+def parsed_landed_lines(spark: SparkSession, root: str,
+                        days: list[str] | None = None) -> DataFrame:
+    """Landed lines under ``root`` parsed into purchase fields, with pd from the path.
+
+    ``days`` (``yyyy-MM-dd``) limits the read to those day directories.
+    """
+    if days is None:
+        return parse_lines(landed.read_landed_days(spark, root))
+    base = root.rstrip("/")
+    paths = [f"{base}/events/{d.replace('-', '/')}" for d in days]
+    return parse_lines(landed.read_landed_days(spark, paths))
 
 
 def load_day_partitions(spark: SparkSession, root: str, table: str,
-                        quarantine_path: str) -> DataFrame:
+                        quarantine_path: str, days: list[str] | None = None) -> DataFrame:
     """Append every landed day under ``root`` into its ``pd`` partition of ``table``.
 
     All day directories are read and each line parsed once: the parsed rows
     are persisted to executor disk (recomputed from the files if an executor
     is lost), malformed lines go to the quarantine with their file path and
     reason, and well-formed rows are appended with dynamic partitioning.
-    Source files stay in place.
+    Source files stay in place. ``days`` loads only those days (a daily
+    incremental load); by default every day under ``root`` is loaded.
     """
-    parsed = parsed_landed_lines(spark, root).persist(StorageLevel.DISK_ONLY)
+    parsed = parsed_landed_lines(spark, root, days).persist(StorageLevel.DISK_ONLY)
     try:
         (malformed(parsed).select("file_path", "value", "reason")
          .write.mode("append").parquet(quarantine_path))
@@ -210,7 +220,8 @@ def finish_interrupted_compactions(spark: SparkSession, root: str) -> list[str]:
 
 
 def compact_day_partitions(spark: SparkSession, root: str,
-                           target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+                           target_file_bytes: int = 128 * 1024 * 1024,
+                           parallel_days: int = 4) -> DataFrame:
     """Rewrite each landed day's small files into few large files, same layout.
 
     For each day directory the lines are rewritten (in a staging folder under
@@ -227,17 +238,19 @@ def compact_day_partitions(spark: SparkSession, root: str,
     path_of = jvm.org.apache.hadoop.fs.Path
     run = uuid.uuid4().hex[:12]
     base = root.rstrip("/")
-    plan = []
-    for day, directory in landed.day_directories(spark, root):
+    def stage(day: str, directory: str) -> tuple[str, str, str]:
         src = path_of(directory)
-        fs = src.getFileSystem(conf)
-        size = fs.getContentSummary(src).getLength()
+        size = src.getFileSystem(conf).getContentSummary(src).getLength()
         files = max(1, math.ceil(size / target_file_bytes))
         rel = day.replace("-", "/")
         staged = f"{base}/_compacting/{run}/events/{rel}"
         (spark.read.option("lineSep", "\n").text(directory).coalesce(files)
          .write.mode("errorifexists").option("lineSep", "\n").text(staged))
-        plan.append((directory, staged, f"{base}/_replaced/{run}/events/{rel}"))
+        return directory, staged, f"{base}/_replaced/{run}/events/{rel}"
+
+    # Days are independent Spark jobs; submit several at once.
+    with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+        plan = list(pool.map(lambda d: stage(*d), landed.day_directories(spark, root)))
     for directory, staged, backup in plan:
         _swap_in(path_of(directory).getFileSystem(conf), path_of, directory, staged, backup)
     return compacted_lines(spark, root)

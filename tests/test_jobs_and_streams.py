@@ -191,3 +191,17 @@ def test_event_time_is_the_same_for_stream_and_batch(spark):
     batch = sorted(tuple(r) for r in events.extract_event_time(
         spark.createDataFrame(EVENTS, schemas.EVENT_LINES)).collect())
     assert streamed == batch
+
+
+def test_incremental_load_of_chosen_days(spark):
+    root = _landed_root({
+        "events/2018/01/01/a.csv": [EVENTS[0][2], EVENTS[2][2]],
+        "events/2018/01/03/b.csv": [EVENTS[1][2], EVENTS[5][2]],
+    })
+    base = tempfile.mkdtemp(prefix="inc-")
+    table = warehouse.create_warehouse_table(spark, f"i{uuid.uuid4().hex[:8]}", "purchases",
+                                             f"{base}/t")
+    first = warehouse.load_day_partitions(spark, root, table, f"{base}/q", days=["2018-01-03"])
+    assert {r.pd for r in first.collect()} == {dt.date(2018, 1, 3)}
+    both = warehouse.load_day_partitions(spark, root, table, f"{base}/q", days=["2018-01-01"])
+    assert both.count() == 3
