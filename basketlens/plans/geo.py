@@ -19,10 +19,11 @@ its location, exploded into address buckets and, once its row count is
 bounded from the prefix lengths, broadcast. The purchases are then scanned
 once: each row's address is parsed once, probed against the broadcast blocks
 and the matches are aggregated with a partial aggregate, so the only shuffle
-carries one row per output group and map task. When the blocks are too large to broadcast, purchases are first
-aggregated per address text (the partial aggregate collapses a hot address
-before any shuffle) and the much smaller per-address table is shuffle-joined,
-with hot address buckets split off into a broadcast join of their own blocks.
+carries one row per output group and map task. When the blocks are too large
+to broadcast, purchases are first aggregated per address text (the partial
+aggregate collapses a hot address before any shuffle) and the much smaller
+per-address table is shuffle-joined, with hot address buckets split off into
+a broadcast join of their own blocks.
 """
 
 from __future__ import annotations
