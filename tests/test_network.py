@@ -180,3 +180,23 @@ def test_broadcast_limit_follows_session_setting(spark, sf001):
     finally:
         spark.conf.unset(MAX_ROWS_CONF)
     assert geo.block_index(blocks).broadcast
+
+
+def _static_plan(spark, df) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_row_level_geo_queries_never_shuffle(spark, sf001):
+    for query in (geo.cidr_join_at, geo.unmatched_purchases_at, geo.enrich_purchases_at):
+        plan = _static_plan(spark, query(spark, sf001))
+        assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+        assert "BroadcastHashJoin" in plan
+
+
+def test_country_totals_shuffle_once(spark, sf001):
+    plan = _static_plan(spark, geo.country_revenue_at(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1
