@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.network import CIDR_PATTERN, ipv4_to_long
@@ -117,14 +117,15 @@ def _range_condition(f: DataFrame, b: DataFrame, address_col: str, inclusive: bo
 def hot_buckets(facts: DataFrame, bucket_col: str, share: float) -> list[int]:
     """Buckets holding more than ``share`` of the rows (at most 1/share of them).
 
-    One aggregate over the bucket column; its result has at most one row per
-    bucket (2**bucket_bits), and only the few hot ones reach the driver.
+    One pass over the facts: an aggregate per bucket (at most one row per
+    bucket, 2**bucket_bits), the total over those counts, and only the few
+    hot buckets reach the driver.
     """
     counts = facts.groupBy(bucket_col).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    if total == 0:
-        return []
-    rows = counts.where(F.col("count") > F.lit(share * total)).select(bucket_col).collect()
+    total = F.sum("count").over(Window.partitionBy())
+    rows = (counts.withColumn("_total", total)
+            .where(F.col("count") > F.lit(share) * F.col("_total"))
+            .select(bucket_col).collect())
     return [r[0] for r in rows]
 
 
