@@ -6,6 +6,7 @@ the stream (see ``basketlens.streaming``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +39,29 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     return malformed(parse_lines(lines)).select("seq", "value", "reason")
 
 
-def parse_csv_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write malformed lines to the quarantine (Parquet) and return the parsed purchases."""
-    quarantined_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
-    return parsed_purchases(lines)
+def parse_csv_lines(lines: DataFrame, quarantine_path: str,
+                    output_path: str | None = None) -> DataFrame:
+    """Write malformed lines to the quarantine (Parquet) and return the parsed purchases.
+
+    With ``output_path`` each line is parsed once: the parse is persisted to
+    executor disk, both outputs are written, and the purchases are returned as
+    read back from ``output_path``. Without it the purchases are returned lazily
+    (the caller's read parses the lines again).
+    """
+    parsed = parse_lines(lines)
+    if output_path is None:
+        malformed(parsed).select("seq", "value", "reason") \
+            .write.mode("errorifexists").parquet(quarantine_path)
+        return parsed_purchases(lines)
+    parsed = parsed.persist(StorageLevel.DISK_ONLY)
+    try:
+        malformed(parsed).select("seq", "value", "reason") \
+            .write.mode("errorifexists").parquet(quarantine_path)
+        well_formed(parsed).select("seq", "product", "price", "purchase_ts", "category", "ip") \
+            .write.mode("errorifexists").parquet(output_path)
+    finally:
+        parsed.unpersist()
+    return lines.sparkSession.read.parquet(output_path)
 
 
 def malformed_line_report(lines: DataFrame) -> DataFrame:
@@ -74,7 +94,7 @@ def extract_event_time_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_csv_lines_at(spark: SparkSession, folder: str) -> DataFrame:
     return parse_csv_lines(tables.event_lines(spark, folder),
-                           work_path(spark, "quarantine"))
+                           work_path(spark, "quarantine"), work_path(spark, "parsed_lines"))
 
 
 def malformed_line_report_at(spark: SparkSession, folder: str) -> DataFrame:
