@@ -205,3 +205,14 @@ def test_incremental_load_of_chosen_days(spark):
     assert {r.pd for r in first.collect()} == {dt.date(2018, 1, 3)}
     both = warehouse.load_day_partitions(spark, root, table, f"{base}/q", days=["2018-01-01"])
     assert both.count() == 3
+
+
+def test_job_command_line(spark, capsys):
+    root = _landed_root({"events/2018/01/05/b.csv": [EVENTS[1][2], EVENTS[3][2]]})
+    url = f"jdbc:derby:memory:m{uuid.uuid4().hex[:8]};create=true"
+    jobs.main(["RDD", " _1", root, url])
+    assert "office" in capsys.readouterr().out
+    assert jdbc.read_table(spark, url, "top_categories_by_revenue",
+                           {"driver": jdbc.DERBY_DRIVER}).count() == 2
+    with pytest.raises(ValueError):
+        jobs.main(["sql", "_1", root, url])
