@@ -29,7 +29,8 @@ def parse_event_time(text: Column | str) -> Column:
     seconds = F.substring(t, 18, 2).try_cast("decimal(8,6)")
     stamp = F.try_make_timestamp(part(7, 4), part(4, 2), part(1, 2), part(12, 2),
                                  part(15, 2), seconds, F.lit("UTC"))
-    return F.when(t.rlike(r"\A" + EVENT_TIME_SHAPE + r"\z"), stamp)
+    # make_timestamp reads second 60 as the next minute; a clock text never says 60.
+    return F.when(t.rlike(r"\A" + EVENT_TIME_SHAPE + r"\z") & (part(18, 2) < 60), stamp)
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -35,6 +35,9 @@ LINES = [
     ('"hat","100","31-02-2018 00:00:00","wear","1.2.3.4"', "time"),
     ('"hat","100","","wear","1.2.3.4"', "time"),
     ('"hat","100","1-01-2018 00:00:00","wear","1.2.3.4"', "time"),
+    ('"hat","100","01-01-2018 23:59:60","wear","1.2.3.4"', "time"),
+    ('"hat","100","01-01-2018 24:00:00","wear","1.2.3.4"', "time"),
+    ('"hat","100","29-02-2016 12:00:00","wear","1.2.3.4"', None),
     ('"hat","100","01-01-2018 00:00:00\r","wear","1.2.3.4"', "time"),
 ]
 
