@@ -5,6 +5,10 @@ All rows below are made up for these tests.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from basketlens import schemas
 from basketlens.functions.lines import parse_lines, well_formed
 from basketlens.functions.timeutil import utc_date
 from basketlens.plans import geo, network_reports, rankings
+from basketlens.streaming import ingest
 
 PURCHASE_LINES = [
     '"hat","100","01-01-2018 02:10:15","wear","192.0.2.1"',
@@ -147,3 +152,18 @@ def test_null_category_and_product_are_groups(spark):
     got = {(r.category, r.product): r.purchase_count
            for r in rankings.product_counts(df).collect()}
     assert got == {(None, None): 2, (None, "a"): 1, ("x", "a"): 1}
+
+
+def test_landing_by_event_day_keeps_the_late_line(spark):
+    work = tempfile.mkdtemp(prefix="golden-stream-")
+    arrived = dt.datetime(2018, 1, 7, 3, 0, tzinfo=dt.timezone.utc)
+    # The 1 January "book" line is the last line in the file, so it arrives late.
+    rows = [(i, arrived, v) for i, v in enumerate(PURCHASE_LINES)]
+    spark.createDataFrame(rows, schemas.EVENT_LINES).coalesce(1).write.parquet(f"{work}/src")
+    ingest.await_all(ingest.land_lines_by_day(ingest.read_event_files(spark, f"{work}/src"),
+                                              f"{work}/out", f"{work}/ckpt"))
+    per_day = {r.pd: r["count"] for r in
+               ingest.read_landed_output(spark, f"{work}/out").groupBy("pd").count().collect()}
+    assert per_day == {dt.date(2018, 1, 1): 3, dt.date(2018, 1, 2): 2,
+                       **{dt.date(2018, 1, d): 1 for d in range(3, 8)}}
+    assert os.path.isdir(f"{work}/out/pd=2018-01-01")
