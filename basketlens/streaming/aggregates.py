@@ -66,10 +66,23 @@ def country_revenue(lines: DataFrame, index: BlockIndex) -> DataFrame:
 
 
 def run_complete(aggregate: DataFrame, result_path: str, checkpoint_path: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Maintain ``aggregate`` and write its complete result per micro-batch."""
+                 trigger: dict | None = None, keep: int = 2) -> StreamingQuery:
+    """Maintain ``aggregate`` and write its complete result per micro-batch.
+
+    Only the newest ``keep`` result folders written by this run are kept;
+    older ones this run wrote are removed once a newer one is complete.
+    """
+    written: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id}")
+        folder = f"{result_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        if folder not in written:
+            written.append(folder)
+        spark = batch.sparkSession
+        while len(written) > keep:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
     return (aggregate.writeStream.outputMode("complete").foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_path)

@@ -216,3 +216,18 @@ def test_job_command_line(spark, capsys):
                            {"driver": jdbc.DERBY_DRIVER}).count() == 2
     with pytest.raises(ValueError):
         jobs.main(["sql", "_1", root, url])
+
+
+def test_running_results_keep_only_recent_batches(spark):
+    work = tempfile.mkdtemp(prefix="keep-")
+    source, result, ckpt = f"{work}/src", f"{work}/res", f"{work}/ckpt"
+    os.makedirs(source)
+    for i, row in enumerate(EVENTS):
+        _write_events(spark, [row], f"{work}/w{i}")
+        part = [f for f in os.listdir(f"{work}/w{i}") if f.endswith(".parquet")][0]
+        shutil.copyfile(f"{work}/w{i}/{part}", f"{source}/e{i}.parquet")
+    ingest.await_all(aggregates.run_complete(
+        aggregates.category_counts(ingest.read_event_files(spark, source, 1)), result, ckpt))
+    assert len([d for d in os.listdir(result) if d.startswith("batch_id=")]) == 2
+    got = {r.category: r.purchase_count for r in aggregates.latest_result(spark, result).collect()}
+    assert got == {"wear": 3, "office": 1, "jewellery": 1}
