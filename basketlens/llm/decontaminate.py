@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import read_documents, staged
+from .texts import read_documents, staged_ids
 from .word_hashes import PUNCTUATION_AND_SPACE, WordHasher, shingles
 
 K1, B = 1.2, 0.75
@@ -245,7 +245,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     All rows with the id of a leaking document go; rows without an id stay.
     """
-    leaking = staged(find_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct(), "leaking-documents")
+    leaking = staged_ids(find_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct(), "leaking-documents")
     return docs.join(leaking, id_col, "left_anti").select(*docs.columns)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import read_documents, staged, whole_text
+from .texts import read_documents, staged, staged_ids, whole_text
 
 #: Code points of a text's beginning that the second refinement hashes.
 PREFIX_CHARS = 256
@@ -59,12 +59,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are kept, with all their columns.
 
-    The list of dropped documents is staged, so that Spark broadcasts it when
-    it is small; otherwise the documents are shuffled once by id.
+    The texts are shuffled only if very many documents are dropped.
     """
-    dropped = staged(duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
-                     .select(F.col(id_col).alias("dropped_id"),
-                             F.col("text_sha256").alias("dropped_sha256")), "dropped-copies")
+    dropped = staged_ids(duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
+                         .select(F.col(id_col).alias("dropped_id"),
+                                 F.col("text_sha256").alias("dropped_sha256")), "dropped-copies")
     digest = F.sha2(normalised(whole_text(text_col)), 256)
     return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"])
                      & (digest == dropped["dropped_sha256"]), "left_anti")

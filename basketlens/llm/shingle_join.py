@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .texts import read_documents, staged
+from .texts import read_documents, staged, staged_ids
 from .word_hashes import WordHasher, mix, shingles
 
 #: Sizes at which the number of parts changes.
@@ -230,7 +230,7 @@ def _links(docs: DataFrame, sets: DataFrame, families: DataFrame, size: int, per
     total = sized.agg(F.sum("shingles")).first()[0] or 0
     bundles = 1 + int(total) // BLOCK_SHINGLES
     # Small families share a task; a large one has a task for each pair of blocks.
-    placed = staged(members.join(sized, "root").select(
+    placed = staged_ids(members.join(sized, "root").select(
         "doc", "set_key", "root", "blocks", F.pmod(F.xxhash64("set_key"), "blocks").cast("int").alias("block"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(bundles))).otherwise(F.col("root"))
         .alias("bundle")), "family-blocks")
@@ -296,8 +296,8 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                      text_col: str = "text") -> DataFrame:
     """The documents without near duplicates of a smaller id, with all their columns."""
     joined = join_similar(docs, size, percent, id_col, text_col)
-    dropped = staged(joined.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(),
-                     "near-duplicates")
+    dropped = staged_ids(joined.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(),
+                         "near-duplicates")
     return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
 
 

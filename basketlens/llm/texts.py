@@ -7,8 +7,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import sized_side
 from ..session import work_path
 
+#: Rows of ids and small numbers that a join may broadcast, some 50 MB.
+BROADCAST_IDS = 1_000_000
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -47,3 +51,12 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def staged_ids(df: DataFrame, label: str) -> DataFrame:
+    """Stage a list of ids to join with texts, so that few move the texts.
+
+    A list of at most BROADCAST_IDS rows is sent to the executors and the
+    texts stay where they are; a longer one is joined by shuffling both.
+    """
+    return sized_side(staged(df, label), BROADCAST_IDS).frame
