@@ -31,15 +31,16 @@ from .word_hashes import WordHasher, mix, shingles
 
 #: Sizes at which the number of parts changes.
 SIZE_LEVELS = sorted({int(np.ceil(1.5 ** i)) for i in range(90)})
-#: A shingle is common if this share of the documents, and at least ten, hold it.
-COMMON_SHARE = 0.001
+#: A shingle is common if at least this many documents hold it. More would let
+#: unrelated documents meet over a passage; fewer would include most copies.
+COMMON_DOCUMENTS = 30
 #: Most common shingles that are sent to the executors (8 bytes each). Which
 #: shingles are left out of the parts changes the speed and never the result.
 MAX_COMMON = 1_000_000
 #: Shingles counted at once while common ones are searched.
 COUNTED_AT_ONCE = 4_000_000
 #: Documents and shingles in a block of a large family.
-BLOCK_DOCUMENTS = 400
+BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
 GROUP = 16
 COLUMNS = 4096
@@ -98,13 +99,18 @@ def set_key(tokens: np.ndarray) -> int | None:
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
-    """Shingles that many documents hold, counted over all documents."""
+    """Shingles that many documents hold, sorted.
+
+    All documents are counted. A shingle that occurs once among those counted
+    together is left out there, so the counts may be somewhat low; they need
+    not be exact, see MAX_COMMON.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
 
         def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
             tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= max(2, COMMON_SHARE * len(sets))
+            often = counts > 1
             return pa.RecordBatch.from_arrays(
                 [pa.array(tokens[often].view(np.int64)), pa.array(counts[often].astype(np.int64))],
                 names=["shingle", "documents"])
@@ -120,10 +126,9 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
         if waiting:
             yield frequent(waiting)
 
-    total = docs.count()
     rows = (docs.select("text").mapInArrow(count, "shingle long, documents long")
             .groupBy("shingle").agg(F.sum("documents").alias("documents"))
-            .where(F.col("documents") >= max(10, COMMON_SHARE * total))
+            .where(F.col("documents") >= COMMON_DOCUMENTS)
             .orderBy(F.desc("documents"), "shingle").limit(MAX_COMMON).select("shingle").toArrow())
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
