@@ -39,11 +39,12 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def format_event_time(ts: Column | str) -> Column:
-    """Render an instant as ``dd-MM-yyyy HH:mm:ss`` in UTC (fractions dropped)."""
+    """Render an instant as ``dd-MM-yyyy HH:mm:ss`` in UTC (fractions dropped); null stays null."""
     ts = _col(ts)
     secs = F.unix_seconds(ts)
     day = utc_date(ts)
     sod = F.pmod(secs, F.lit(86400))
-    return F.format_string("%02d-%02d-%04d %02d:%02d:%02d", F.dayofmonth(day), F.month(day),
+    text = F.format_string("%02d-%02d-%04d %02d:%02d:%02d", F.dayofmonth(day), F.month(day),
                            F.year(day), (sod / 3600).cast("int"),
                            ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+    return F.when(ts.isNotNull(), text)

@@ -29,8 +29,8 @@ def cidr_block_bounds(blocks: DataFrame) -> DataFrame:
         F.col("b.prefix_length").alias("prefix_length"),
         F.col("b.first_address").alias("first_address"),
         F.col("b.last_address").alias("last_address"),
-        F.greatest(F.col("b.last_address") - F.col("b.first_address") - 1, F.lit(0))
-        .alias("usable_hosts"))
+        F.when(F.col("b.first_address").isNotNull(), F.greatest(
+            F.col("b.last_address") - F.col("b.first_address") - 1, F.lit(0))).alias("usable_hosts"))
 
 
 def ip_address_parse(purchases: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from .geo_sql import ADDRESS_OF_IP, LOCATIONS, NAMED_BLOCKS, VALID_BLOCKS, with_
 
 CIDR_BLOCK_BOUNDS_SQL = with_ctes(VALID_BLOCKS) + """
 SELECT g.network, v.prefix_length, v.first_address, v.last_address,
-       greatest(v.last_address - v.first_address - 1, 0) AS usable_hosts
+       CASE WHEN v.first_address IS NOT NULL
+            THEN greatest(v.last_address - v.first_address - 1, 0) END AS usable_hosts
 FROM geo_blocks g LEFT JOIN valid_blocks v ON g.network = v.network"""
 
 IP_ADDRESS_PARSE_SQL = f"""

@@ -181,42 +181,75 @@ def attached_purchases(spark: SparkSession, raw_table: str) -> DataFrame:
     return well_formed(parse_lines(spark.table(raw_table))).select(*WAREHOUSE_COLUMNS)
 
 
-def _swap_in(fs, path_of, directory: str, staged: str, backup: str) -> None:
-    fs.mkdirs(path_of(backup).getParent())
-    if not fs.rename(path_of(directory), path_of(backup)):
-        raise RuntimeError(f"could not move {directory} aside")
-    if not fs.rename(path_of(staged), path_of(directory)):
-        fs.rename(path_of(backup), path_of(directory))
-        raise RuntimeError(f"could not swap in the compacted {directory}")
+def _visible_files(fs, folder) -> dict[str, object]:
+    """Names and paths of the files in a folder that readers see."""
+    return {status.getPath().getName(): status.getPath() for status in fs.listStatus(folder)
+            if status.isFile() and status.getPath().getName()[0] not in "._"}
+
+
+def _move_files(fs, path_of, files: dict[str, object], directory: str) -> None:
+    """Move files into a day directory; none replaces another of its name."""
+    for name, source in files.items():
+        target = path_of(f"{directory}/{name}")
+        if fs.exists(target):
+            target = path_of(f"{directory}/{uuid.uuid4().hex[:12]}-{name}")
+        if not fs.rename(source, target):
+            raise RuntimeError(f"could not move {source} into {directory}")
+
+
+def _read_names(fs, path) -> set[str] | None:
+    """File names listed in a small text file; None if there is no such file."""
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return set(bytes(stream.readAllBytes()).decode().split("\n"))
+    finally:
+        stream.close()
+
+
+def _finish_swap(fs, path_of, base: str, run: str, day: str) -> bool:
+    """Bring a day whose old directory was moved aside to its final state.
+
+    The compacted files take the place of those they were made from, and of no
+    others: files that landed after these were read, in the old directory or
+    in a new one of the same name, stay in the day. Every step can be repeated
+    after an interruption. Returns whether anything was left to do.
+    """
+    directory, staged = f"{base}/events/{day}", path_of(f"{base}/_compacting/{run}/events/{day}")
+    old = path_of(f"{base}/_replaced/{run}/events/{day}")
+    if not fs.exists(old):
+        return False
+    ready = fs.exists(staged) and bool(_visible_files(fs, staged))
+    if ready and not fs.exists(path_of(directory)):
+        if not fs.rename(staged, path_of(directory)):
+            raise RuntimeError(f"could not swap in the compacted {directory}")
+    # Where the day exists again, a rename may have put the folder inside it.
+    for folder in (staged, path_of(f"{directory}/{staged.getName()}")):
+        if fs.exists(folder):
+            _move_files(fs, path_of, _visible_files(fs, folder), directory)
+    read = _read_names(fs, path_of(f"{base}/_compacting/{run}/read/{day}"))
+    late = {name: path for name, path in _visible_files(fs, old).items()
+            if read is not None and name not in read}
+    _move_files(fs, path_of, late, directory)
+    return ready or bool(late)
 
 
 def finish_interrupted_compactions(spark: SparkSession, root: str) -> list[str]:
     """Complete swaps that a failed compaction run left half done.
 
-    A day whose old directory was already moved to ``_replaced/<run>`` but whose
-    compacted files are still staged in ``_compacting/<run>`` gets the staged
-    files renamed into place. Returns the day directories repaired.
+    Returns the day directories repaired.
     """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path_of = jvm.org.apache.hadoop.fs.Path
     base = root.rstrip("/")
-    pattern = path_of(f"{base}/_compacting/*/events/*/*/*")
-    fs = pattern.getFileSystem(conf)
-    repaired = []
-    for status in fs.globStatus(pattern) or []:
-        staged = status.getPath()
-        day = staged.getName()
-        month = staged.getParent().getName()
-        year = staged.getParent().getParent().getName()
-        run = staged.getParent().getParent().getParent().getParent().getName()
-        directory = f"{base}/events/{year}/{month}/{day}"
-        backup = f"{base}/_replaced/{run}/events/{year}/{month}/{day}"
-        if fs.exists(path_of(backup)) and not fs.exists(path_of(directory)):
-            if not fs.rename(staged, path_of(directory)):
-                raise RuntimeError(f"could not finish the swap of {directory}")
-            repaired.append(directory)
-    return repaired
+    fs = path_of(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    swaps = set()
+    for kind in ("events", "read"):
+        for status in fs.globStatus(path_of(f"{base}/_compacting/*/{kind}/*/*/*")) or []:
+            *_, run, _, year, month, day = status.getPath().toString().split("/")
+            swaps.add((run, f"{year}/{month}/{day}"))
+    return [f"{base}/events/{day}" for run, day in sorted(swaps) if _finish_swap(fs, path_of, base, run, day)]
 
 
 def compact_day_partitions(spark: SparkSession, root: str,
@@ -228,31 +261,41 @@ def compact_day_partitions(spark: SparkSession, root: str,
     ``root/_compacting/<run>``) into ceil(size / target) files. Only after every
     day is written are the directories swapped: the old directory is moved to
     ``root/_replaced/<run>`` and the new one renamed into place, so a reader
-    never sees a day half rewritten. Nothing is deleted. A run first finishes
-    any swap an earlier, interrupted run left half done. Folders starting
-    with ``_`` are skipped by Spark's file listing.
+    never sees a day half rewritten. Files that land meanwhile stay in their
+    day. Nothing is deleted. A run first finishes any swap an earlier,
+    interrupted run left half done. Folders starting with ``_`` are skipped by
+    Spark's file listing.
     """
     finish_interrupted_compactions(spark, root)
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path_of = jvm.org.apache.hadoop.fs.Path
     run = uuid.uuid4().hex[:12]
     base = root.rstrip("/")
-    def stage(day: str, directory: str) -> tuple[str, str, str]:
-        src = path_of(directory)
-        size = src.getFileSystem(conf).getContentSummary(src).getLength()
+    fs = path_of(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def stage(day: str, directory: str) -> str | None:
+        read = _visible_files(fs, path_of(directory))
+        if not read:
+            return None
+        day = day.replace("-", "/")
+        size = sum(fs.getFileStatus(path).getLen() for path in read.values())
         files = max(1, math.ceil(size / target_file_bytes))
-        rel = day.replace("-", "/")
-        staged = f"{base}/_compacting/{run}/events/{rel}"
-        (spark.read.option("lineSep", "\n").text(directory).coalesce(files)
-         .write.mode("errorifexists").option("lineSep", "\n").text(staged))
-        return directory, staged, f"{base}/_replaced/{run}/events/{rel}"
+        (spark.read.option("lineSep", "\n").text([path.toString() for path in read.values()]).coalesce(files)
+         .write.mode("errorifexists").option("lineSep", "\n").text(f"{base}/_compacting/{run}/events/{day}"))
+        listing = fs.create(path_of(f"{base}/_compacting/{run}/read/{day}"))
+        listing.write(bytearray("\n".join(read).encode()))
+        listing.close()
+        return day
 
     # Days are independent Spark jobs; submit several at once.
     with ThreadPoolExecutor(max_workers=parallel_days) as pool:
-        plan = list(pool.map(lambda d: stage(*d), landed.day_directories(spark, root)))
-    for directory, staged, backup in plan:
-        _swap_in(path_of(directory).getFileSystem(conf), path_of, directory, staged, backup)
+        staged = [day for day in pool.map(lambda d: stage(*d), landed.day_directories(spark, root)) if day]
+    for day in staged:
+        aside = path_of(f"{base}/_replaced/{run}/events/{day}")
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(path_of(f"{base}/events/{day}"), aside):
+            raise RuntimeError(f"could not move events/{day} aside")
+        _finish_swap(fs, path_of, base, run, day)
     return compacted_lines(spark, root)
 
 
