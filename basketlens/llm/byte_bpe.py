@@ -16,7 +16,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark import Broadcast
@@ -33,6 +35,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 #: it starts afresh, which bounds its memory to about 250 MB.
 REMEMBERED_WORDS = 250_000
 REMEMBERED_PIECES = 600_000
+#: Texts that are encoded and decoded before their results leave the worker.
+TEXTS_AT_ONCE = 200
 WORD_MASK = (1 << 64) - 1
 
 
@@ -237,11 +241,33 @@ def tokenise(docs: DataFrame, vocabulary: Broadcast, text_col: str = "text") ->
         "n_tokens", F.size("token_ids").cast("long"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Broadcast, id_col: str = "doc_id",
+               text_col: str = "text") -> DataFrame:
+    """Encode whole texts and decode the ids again, a few texts at a time.
+
+    Returns the id, ``token_ids`` and ``decoded`` (bytes) of every row. Both
+    steps share one Python worker per task, which keeps its memory low.
+    """
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _vocabulary(vocabulary)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                ids = [words.encode(text.as_py() or "") for text in part.column("text")]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                     pa.array(map(words.decode, ids), pa.binary())], names=["id", "token_ids", "decoded"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(both, f"id {kind}, token_ids array<int>, decoded binary").withColumnRenamed("id", id_col)
+
+
 def token_digests_at(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; return counts and digests of ids and bytes."""
-    vocabulary = share_vocabulary(spark)
-    docs = read_documents(spark, folder).select("doc_id", whole_text().alias("text"))
-    tokens = tokenise(docs, vocabulary).select("doc_id", "n_tokens", "token_ids")
+    tokens = round_trip(read_documents(spark, folder), share_vocabulary(spark))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return tokens.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"),
-                         F.sha2(decode(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"))
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
