@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import read_documents, whole_text
+from .texts import read_documents
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 #: Splits contractions, words, numbers, other characters and white space.
