@@ -2,12 +2,14 @@
 
 Jobs that write files (saved tables, stream checkpoints, quarantines) need a
 folder every executor can reach. On a cluster that is the folder named by
-``spark.checkpoint.dir``; the helpers here read it from the session and never
-fall back to a machine-local temporary folder.
+``spark.checkpoint.dir``; the helpers here read it from the session. Only a
+session that runs on one machine may do without it.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +43,15 @@ def build_session(master: str | None = None, app_name: str = "basketlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the catalog's warehouse folder, which is also shared on a
-    cluster. Raises when neither is set.
+    Where it is unset, a session on a single machine gets a new temporary
+    folder; on a cluster that would not be shared, so this raises.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return root.rstrip("/")
