@@ -39,6 +39,9 @@ COMMON_DOCUMENTS = 30
 MAX_COMMON = 1_000_000
 #: Shingles counted at once while common ones are searched.
 COUNTED_AT_ONCE = 4_000_000
+#: Signatures that leave a worker at once, and sets whose copies it recognises.
+SIGNATURES_AT_ONCE = 200_000
+REMEMBERED_SETS = 1_000_000
 #: Documents and shingles in a block of a large family.
 BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 1_000_000
@@ -133,29 +136,59 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
 
-def _shingle_sets(docs: DataFrame, size: int, percent: int, common: Broadcast) -> DataFrame:
-    """Per row: the id, the size and hash of its set, and the set's signatures."""
+def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per row: the id, and the size and hash of its set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen = WordHasher(), set()
+        hasher = WordHasher()
         for batch in batches:
-            sizes, keys, hashes = [], [], []
+            sizes, keys = [], []
             for text in batch.column("text"):
                 tokens = shingles(hasher(text.as_py() or ""), size)
                 sizes.append(len(tokens))
+                keys.append(set_key(tokens))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                names=["doc", "n_shingles", "set_key"])
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return docs.mapInArrow(describe, f"doc {kind}, n_shingles long, set_key long")
+
+
+def _set_signatures(docs: DataFrame, size: int, percent: int, common: Broadcast) -> DataFrame:
+    """The signatures of every set, one per row.
+
+    They take more room than the texts, so they are shuffled at once and not stored.
+    """
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen = WordHasher(), set()
+
+        def rows(keys: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+            repeated = np.repeat(np.array(keys, np.int64), [len(hashes) for hashes in found])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(repeated), pa.array(np.concatenate(found).view(np.int64))],
+                names=["set_key", "signature"])
+
+        keys, found, held = [], [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                tokens = shingles(hasher(text.as_py() or ""), size)
                 key = set_key(tokens)
-                keys.append(key)
                 # Copies in the same partition would only repeat the signatures.
-                known = key is None or key in seen
-                hashes.append(None if known else signatures(tokens, common.value, percent).view(np.int64))
+                if key is None or key in seen:
+                    continue
+                if len(seen) >= REMEMBERED_SETS:
+                    seen.clear()
                 seen.add(key)
-            if len(seen) > 1_000_000:
-                seen.clear()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(hashes, pa.list_(pa.int64()))], names=["doc", "n_shingles", "set_key", "signatures"])
+                keys.append(key)
+                found.append(signatures(tokens, common.value, percent))
+                held += len(found[-1])
+                if held >= SIGNATURES_AT_ONCE:
+                    yield rows(keys, found)
+                    keys, found, held = [], [], 0
+        if found:
+            yield rows(keys, found)
 
-    kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc {kind}, n_shingles long, set_key long, signatures array<long>")
+    return docs.select("text").mapInArrow(sign, "set_key long, signature long")
 
 
 def link_sets(sets: list[np.ndarray], first: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -274,15 +307,15 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     common = spark.sparkContext.broadcast(common_shingles(docs, size))
-    sets = staged(_shingle_sets(docs, size, percent, common), "shingle-sets")
+    sets = staged(_shingle_sets(docs, size), "shingle-sets")
 
     # Every set that shares a part is tied to the lowest set with that part.
     same_part = "min(set_key) OVER (PARTITION BY signature ORDER BY set_key)"
-    ties = (sets.select("set_key", F.explode("signatures").alias("signature"))
+    ties = (_set_signatures(docs, size, percent, common)
             .select(F.col("set_key").alias("node"), F.expr(same_part).alias("other"))
             .where("node <> other").distinct())
     families = connected_components(ties)
-    links = staged(_links(docs, sets.select("doc", "set_key", "n_shingles"), families, size, percent), "links")
+    links = staged(_links(docs, sets, families, size, percent), "links")
     roots = connected_components(links.select("node", "other"))
     counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
 
