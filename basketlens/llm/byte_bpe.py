@@ -35,7 +35,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 #: it starts afresh, which bounds its memory to about 250 MB.
 REMEMBERED_WORDS = 250_000
 REMEMBERED_PIECES = 600_000
-#: Texts that are encoded and decoded before their results leave the worker.
+#: Texts that are encoded or decoded before their results leave the worker.
 TEXTS_AT_ONCE = 200
 WORD_MASK = (1 << 64) - 1
 
@@ -216,7 +216,8 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _vocabulary(vocabulary)
         for texts in batches:
-            yield texts.map(encoder.encode)
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                yield texts.iloc[start:start + TEXTS_AT_ONCE].map(encoder.encode)
 
     return token_ids(F.coalesce(text, F.lit("")))
 
