@@ -297,31 +297,31 @@ def block_purchase_counts(spark: SparkSession, purchases: DataFrame,
                           blocks: DataFrame) -> DataFrame:
     """Purchases and money per block, querying through the SQL ``is_in_range`` function.
 
-    Purchases are aggregated per address text first (a partial aggregate, so
-    a hot address is one row); the SQL then joins each
-    text to the blocks of its address bucket and keeps the pairs the SQL
-    function accepts. A numeric bounds test runs first in the join condition,
-    so the function's text parsing runs only on candidate pairs.
+    The SQL joins each purchase to the blocks of its address bucket and keeps
+    the pairs the SQL function accepts. A numeric bounds test runs first in the
+    join condition, so the function's text parsing runs only on candidate
+    pairs. Only one row per block and task is shuffled.
     """
     register_is_in_range(spark)
     index = block_index(blocks)
-    per_text = (purchases.groupBy("ip").agg(F.count(F.lit(1)).alias("n"),
-                                            F.sum("price").alias("money"))
-                .select("ip", "n", "money", once(ipv4_to_long("ip"), "address"))
-                .where(F.col("address").isNotNull())
-                .withColumn("bucket", F.shiftright("address", 32 - index.bucket_bits)))
-    texts, buckets = unique_name("ip_totals"), unique_name("block_buckets")
-    per_text.createOrReplaceTempView(texts)
+    addressed = (purchases.select("ip", "price", once(ipv4_to_long("ip"), "address"))
+                 .where(F.col("address").isNotNull())
+                 .withColumn("bucket", F.shiftright("address", 32 - index.bucket_bits)))
+    addresses, buckets = unique_name("addresses"), unique_name("block_buckets")
+    addressed.createOrReplaceTempView(addresses)
     index.frame.createOrReplaceTempView(buckets)
     hint = "/*+ BROADCAST(b) */ " if index.broadcast else ""
-    return spark.sql(f"""
-        SELECT {hint}b.network, sum(t.n) AS purchase_count,
-               CAST(sum(t.money) AS DOUBLE) AS total_money_sum
-        FROM {texts} t JOIN {buckets} b
-          ON t.bucket = b._bucket
-         AND b.first_address < t.address AND t.address < b.last_address
-         AND is_in_range(t.ip, b.network)
+    counts = spark.sql(f"""
+        SELECT {hint}b.network, count(*) AS purchase_count,
+               CAST(sum(p.price) AS DOUBLE) AS total_money_sum
+        FROM {addresses} p JOIN {buckets} b
+          ON p.bucket = b._bucket
+         AND b.first_address < p.address AND p.address < b.last_address
+         AND is_in_range(p.ip, b.network)
         GROUP BY b.network""")
+    for view in (addresses, buckets):  # the plan keeps what it needs
+        spark.catalog.dropTempView(view)
+    return counts
 
 
 # ---------------------------------------------------------------- entry points

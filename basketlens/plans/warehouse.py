@@ -125,7 +125,9 @@ def load_day_partitions(spark: SparkSession, root: str, table: str,
     All day directories are read and each line parsed once: the parsed rows
     are persisted to executor disk (recomputed from the files if an executor
     is lost), malformed lines go to the quarantine with their file path and
-    reason, and well-formed rows are appended with dynamic partitioning.
+    reason, and well-formed rows are appended with dynamic partitioning. Rows
+    are brought together by day first: a small day becomes one file, and a
+    large one is split into files of the session's advisory partition size.
     Source files stay in place. ``days`` loads only those days (a daily
     incremental load); by default every day under ``root`` is loaded.
     """
@@ -133,7 +135,8 @@ def load_day_partitions(spark: SparkSession, root: str, table: str,
     try:
         (malformed(parsed).select("file_path", "value", "reason")
          .write.mode("append").parquet(quarantine_path))
-        well_formed(parsed).select(*WAREHOUSE_COLUMNS).write.insertInto(table)
+        (well_formed(parsed).select(*WAREHOUSE_COLUMNS).hint("rebalance", "pd")
+         .write.insertInto(table))
     finally:
         parsed.unpersist()
     return spark.table(table)
@@ -181,6 +184,18 @@ def attached_purchases(spark: SparkSession, raw_table: str) -> DataFrame:
     return well_formed(parse_lines(spark.table(raw_table))).select(*WAREHOUSE_COLUMNS)
 
 
+def query_attached_purchases(spark: SparkSession, raw_table: str, view: str) -> DataFrame:
+    """Offer attached purchases to SQL as ``view``; return money per day and category.
+
+    The view has the typed purchase columns and ``pd``. A query that filters
+    on ``pd`` reads only the directories of those days.
+    """
+    attached_purchases(spark, raw_table).createOrReplaceTempView(view)
+    return spark.sql(f"""
+        SELECT pd, category, count(*) AS purchase_count, CAST(sum(price) AS DOUBLE) AS total_money_sum
+        FROM {view} GROUP BY pd, category""")
+
+
 def _visible_files(fs, folder) -> dict[str, object]:
     """Names and paths of the files in a folder that readers see."""
     return {status.getPath().getName(): status.getPath() for status in fs.listStatus(folder)
