@@ -105,24 +105,26 @@ def register_is_in_range(spark: SparkSession, name: str = "is_in_range") -> None
     """Register ``is_in_range(ip, network)`` as a SQL function.
 
     It is a SQL-bodied function, so Spark inlines it into the plan and no
-    Python worker is involved. The parsed address, network base and prefix
-    are bound once (a one-item array handed to a lambda), so each call parses
+    Python worker is involved. The split texts, and then the numbers in them,
+    are bound once (a one-item array handed to a lambda), so each call splits
     each text once.
     """
     ip_pat = IPV4_PATTERN.replace("\\", "\\\\")
     net_pat = CIDR_PATTERN.replace("\\", "\\\\")
 
-    def ipv4(v: str) -> str:
-        o = [f"try_cast(get(split({v}, '[.]', 4), {i}) AS BIGINT)" for i in range(4)]
-        return (f"CASE WHEN {v} RLIKE '{ip_pat}' AND greatest({', '.join(o)}) <= 255 "
+    def address(parts: str) -> str:
+        o = [f"try_cast(get({parts}, {i}) AS BIGINT)" for i in range(4)]
+        return (f"CASE WHEN greatest({', '.join(o)}) <= 255 "
                 f"THEN {o[0]} * 16777216 + {o[1]} * 65536 + {o[2]} * 256 + {o[3]} END")
 
-    parts = f"CASE WHEN network RLIKE '{net_pat}' THEN split(network, '/', 2) END"
-    bound = (f"named_struct('x', {ipv4('ip')}, 'b', {ipv4(f'get({parts}, 0)')}, "
-             f"'p', try_cast(get({parts}, 1) AS INT))")
+    texts = (f"named_struct('ip', CASE WHEN ip RLIKE '{ip_pat}' THEN split(ip, '[.]') END, "
+             f"'net', CASE WHEN network RLIKE '{net_pat}' THEN split(network, '[./]') END)")
+    numbers = (f"named_struct('x', {address('t.ip')}, 'b', {address('t.net')}, "
+               f"'p', try_cast(get(t.net, 4) AS INT))")
     size = "shiftleft(CAST(1 AS BIGINT), 32 - s.p)"
     first = f"(s.b - pmod(s.b, {size}))"
     test = (f"s -> s.p <= 32 AND {first} < s.x AND s.x < {first} + {size} - 1")
-    body = f"coalesce(transform(array({bound}), {test})[0], false)"
+    bound = f"transform(array({texts}), t -> {numbers})"
+    body = f"coalesce(transform({bound}, {test})[0], false)"
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ip STRING, network STRING) "
               f"RETURNS BOOLEAN RETURN {body}")
