@@ -89,8 +89,6 @@ WORDINGS = (
     ("public-domain", "public domain", "(?:dedicated to|released into|placed in|in) the public domain"),
     ("all-rights-reserved", "rights reserved", "all rights reserved"),
 )
-#: Texts without any of these have no license rule to try.
-GATE = (b"licen", b"cc", b"rights", b"public", b"permission", b"redistribut", b"software")
 #: Maps ASCII capitals to small letters and other ASCII but digits to spaces.
 _TO_WORDS = bytes(ord(chr(b).lower()) if b >= 0x80 or chr(b).isalnum() else 0x20
                   for b in range(128)) + bytes(range(128, 256))
@@ -147,8 +145,6 @@ def license_statements(text: str) -> dict:
     split = words.split()
     result = {"n_words": len(split), "n_base": 0, "first_word": None, "last_word": None,
               "base_labels": [], "labels": [], "score": 0.0, "statements": []}
-    if not any(key in words for key in GATE):
-        return result
     line = b" " + b" ".join(split) + b" "
     places = []
     for label, phrase in BASE_PHRASES:
@@ -156,7 +152,8 @@ def license_statements(text: str) -> dict:
         while at >= 0:
             places.append((at, label))
             at = line.find(b" " + phrase + b" ", at + 1)
-    matches = [(m.start(), m.end(), rule) for rule in rules() if rule.keyword in line
+    held = {keyword for keyword in {rule.keyword for rule in rules()} if keyword in line}
+    matches = [(m.start(), m.end(), rule) for rule in rules() if rule.keyword in held
                for m in rule.search.finditer(line)]
     kept = _outermost(matches)
     if not places and not kept:

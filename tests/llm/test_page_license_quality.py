@@ -78,6 +78,14 @@ def test_containment_and_priority():
     assert licenses.license_statements("licensed under CC BY-NC-SA 4.0")["labels"] == ["cc-by-nc", "cc-by-nc-sa"]
 
 
+@pytest.mark.parametrize("text, score", [
+    ("SPDX-License-Identifier: GPL-3.0", 1.0), ("This project is released under GPL v3", 0.95),
+    ("Use is subject to the GPL v3", 0.95), ("GPL v3 licence", 0.8), ("Licence is GPL v3", 0.7)])
+def test_each_statement_counts_on_its_own(text, score):
+    found = licenses.license_statements(text)
+    assert (found["labels"], found["score"]) == (["gpl-3"], score)
+
+
 def test_license_table(spark, data_root):
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
     rows = licenses.licenses_at(spark, f"{data_root}/odd").collect()
