@@ -52,11 +52,12 @@ LICENSES = (
     ("epl-1", "eclipse", (rf"eclipse public(?: license)?{_VERSION} 1(?: 0)?",)),
     ("epl-2", "eclipse", (rf"eclipse public(?: license)?{_VERSION} 2(?: 0)?",)),
     ("cddl", "cddl", ("cddl", "cddl 1 0")), ("eupl", "eupl", ("eupl", "eupl 1 2")),
-    ("boost", "boost", ("boost software", "bsl 1 0")), ("zlib", "zlib", ("zlib", "zlib libpng")),
+    ("boost", "boost", ("boost software",)), ("boost", "bsl", ("bsl 1 0",)), ("zlib", "zlib", ("zlib", "zlib libpng")),
     ("artistic-2", "artistic", (rf"artistic(?: license)?{_VERSION} 2(?: 0)?",)),
     ("artistic", "artistic", ("artistic", "perl artistic")), ("wtfpl", "wtfpl", ("wtfpl",)),
     ("unlicense", "unlicense", ("unlicense",)), ("postgresql", "postgresql", ("postgresql",)),
-    ("python", "python", ("python software foundation", "psf")), ("ofl", "open font", ("sil open font",)),
+    ("python", "python", ("python software foundation",)), ("python", "psf", ("psf",)),
+    ("ofl", "open font", ("sil open font",)),
     ("odbl", "open database", ("open database", "open data commons open database")),
     ("openrail", "openrail", ("openrail", "creativeml openrail m", "bigscience openrail m")),
     ("cc0", "cc0", ("cc0", "cc0 1 0")), ("cc0", "creative commons", ("creative commons zero",)),

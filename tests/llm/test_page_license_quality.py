@@ -86,6 +86,14 @@ def test_each_statement_counts_on_its_own(text, score):
     assert (found["labels"], found["score"]) == (["gpl-3"], score)
 
 
+@pytest.mark.parametrize("label, keyword, name", [
+    (label, keyword, name) for label, keyword, names in licenses.LICENSES for name in names])
+def test_each_name_holds_its_keyword(label, keyword, name):
+    shortest = re.sub(r"\(\?:[^)]*\)\?", "", name).replace(" ?", " ")
+    assert keyword in shortest
+    assert label in licenses.license_statements(f"SPDX-License-Identifier: {shortest}")["labels"]
+
+
 def test_license_table(spark, data_root):
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()}
     rows = licenses.licenses_at(spark, f"{data_root}/odd").collect()
