@@ -191,11 +191,12 @@ def _set_signatures(docs: DataFrame, size: int, percent: int, common: Broadcast)
     return docs.select("text").mapInArrow(sign, "set_key long, signature long")
 
 
-def link_sets(sets: list[np.ndarray], first: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+def link_sets(sets: list[np.ndarray], first: np.ndarray, within: bool,
+              percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set, the later or other-block sets whose Jaccard index is high enough.
 
-    ``first`` marks the sets that are queries; if all are, pairs are compared
-    within them, otherwise with the sets that are not marked.
+    ``first`` marks the sets that are queries. They are compared with each other
+    if ``within`` is set, otherwise with the sets that are not marked.
     """
     sizes = np.array([len(s) for s in sets])
     tokens, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -205,7 +206,6 @@ def link_sets(sets: list[np.ndarray], first: np.ndarray, percent: int) -> Iterat
     keep = shared[column]
     owner, column = owner[keep], numbers[column[keep]]
     width = int(shared.sum())
-    within = bool(first.all())
     queries = np.flatnonzero(first)
     members = queries if within else np.flatnonzero(~first)
     # Sets with the same smallest shingle are mostly similar, so they are grouped.
@@ -237,7 +237,8 @@ def link_sets(sets: list[np.ndarray], first: np.ndarray, percent: int) -> Iterat
         yield query, members[linked[row]]
 
 
-def _link_family(keys: list[int], sets: list[np.ndarray], first: np.ndarray, percent: int) -> list[tuple]:
+def _link_family(keys: list[int], sets: list[np.ndarray], first: np.ndarray, within: bool,
+                 percent: int) -> list[tuple]:
     """For each set its number of links and the lowest set it is connected to here."""
     root = list(range(len(sets)))
 
@@ -248,8 +249,7 @@ def _link_family(keys: list[int], sets: list[np.ndarray], first: np.ndarray, per
         return i
 
     links = np.zeros(len(sets), np.int64)
-    within = bool(first.all())
-    for query, others in link_sets(sets, first, percent):
+    for query, others in link_sets(sets, first, within, percent):
         links[query] += len(others)
         if not within:
             links[others] += 1
@@ -282,8 +282,10 @@ def _links(docs: DataFrame, sets: DataFrame, families: DataFrame, size: int, per
                 if set_key(tokens) == key:  # another text may have the same id
                     sets[key] = tokens, block == low
             first = np.array([query for _, query in sets.values()], bool)
-            if len(sets) > 1 and first.any():
-                found += _link_family(list(sets), [tokens for tokens, _ in sets.values()], first, percent)
+            within = bool(family["low"].iloc[0] == family["high"].iloc[0])
+            # Either of two blocks may be empty.
+            if len(sets) > 1 and first.any() and (within or not first.all()):
+                found += _link_family(list(sets), [tokens for tokens, _ in sets.values()], first, within, percent)
         return pd.DataFrame(found, columns=["node", "other", "links"])
 
     texts = docs.join(placed, "doc").withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

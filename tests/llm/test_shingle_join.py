@@ -82,6 +82,15 @@ def test_small_tables_match_all_pairs(spark, size, percent, monkeypatch):
     check(spark, varied_texts(size), size, percent)
 
 
+def test_empty_blocks_add_no_links(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 50)  # three blocks for two texts
+    texts = [" ".join(f"w{family}x{i}" for i in range(60)) for family in range(12)]
+    docs = spark.createDataFrame([(2 * i + more, text + " end" * more) for i, text in enumerate(texts)
+                                  for more in (0, 1)], "doc_id long, text string")
+    rows = shingle_join.join_similar(docs).collect()
+    assert {(r["doc_id"], r["n_links"], r["component_id"]) for r in rows} == {(i, 1, i - i % 2) for i in range(24)}
+
+
 @pytest.mark.parametrize("which, size, percent", [("sf0.01", 3, 90), ("odd", 5, 80)])
 def test_corpus_matches_all_pairs(spark, data_root, which, size, percent):
     rows = spark.read.parquet(f"{data_root}/{which}/documents.parquet").collect()
