@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import read_documents, staged_ids
+from .texts import read_documents, staged, staged_ids
 from .word_hashes import PUNCTUATION_AND_SPACE, WordHasher, shingles
 
 K1, B = 1.2, 0.75
@@ -43,6 +43,16 @@ class Item:
     answer: np.ndarray
 
 
+@dataclass(frozen=True)
+class Benchmark:
+    """What the weights depend on besides an item: values of the whole benchmark."""
+    items: int
+    mean: float
+    longest: int
+    #: In how many items each word occurs, at least for the words of one index.
+    found: dict[int, int]
+
+
 def split_item(text: str) -> tuple[str, str]:
     """A text without separate fields: the last sentence is its answer."""
     body = text.rstrip(" .!?\n")
@@ -53,16 +63,18 @@ def split_item(text: str) -> tuple[str, str]:
 class BlockMaxIndex:
     """Postings of normalised BM25 weights, in blocks that know their maximum."""
 
-    def __init__(self, items: list[Item], min_score: float = MIN_SCORE):
+    def __init__(self, items: list[Item], min_score: float = MIN_SCORE, whole: Benchmark | None = None):
         self.items, self.min_score = items, min_score
-        self.longest = max((len(item.words) for item in items), default=0)
-        found = Counter(word for item in items for word in set(item.words.tolist()))
-        mean = sum(len(item.words) for item in items) / max(len(items), 1)
+        whole = whole or Benchmark(
+            len(items), sum(len(item.words) for item in items) / max(len(items), 1),
+            max((len(item.words) for item in items), default=0),
+            Counter(word for item in items for word in set(item.words.tolist())))
+        self.longest, found, mean = whole.longest, whole.found, whole.mean
         self.postings: dict[int, list[tuple[int, float]]] = {}
         for number, item in enumerate(items):
             weights = {}
             for word, count in Counter(item.words.tolist()).items():
-                rarity = math.log(1 + (len(items) - found[word] + 0.5) / (found[word] + 0.5))
+                rarity = math.log(1 + (whole.items - found[word] + 0.5) / (found[word] + 0.5))
                 weights[word] = rarity * count * (K1 + 1) / (
                     count + K1 * (1 - B + B * len(item.words) / mean))
             total = sum(weights.values())
@@ -175,16 +187,44 @@ def _overlap(part: np.ndarray, passage: np.ndarray, grams: np.ndarray) -> float:
     return float(np.isin(own, grams if len(part) >= GRAM else shingles(passage, len(part))).mean())
 
 
-def build_index(rows: list[tuple[int | None, str, str]]) -> BlockMaxIndex:
-    """Index items given as id, question and answer; items without words are left out."""
+def _item(hasher: WordHasher, item_id: int | None, question: str, answer: str | None) -> Item:
+    if answer is None:
+        question, answer = split_item(question)
+    parts = hasher(question), hasher(answer)
+    return Item(item_id, parts[0] if question == answer else np.concatenate(parts), *parts)
+
+
+def build_index(rows: list[tuple[int | None, str, str | None]], whole: Benchmark | None = None) -> BlockMaxIndex:
+    """Index items given as id, question and answer; items without words are left out.
+
+    ``whole`` describes the benchmark if these are only some of its items.
+    """
     hasher = WordHasher(PUNCTUATION_AND_SPACE)
-    items = []
-    for item_id, question, answer in rows:
-        parts = hasher(question), hasher(answer)
-        words = parts[0] if question == answer else np.concatenate(parts)
-        if len(words):
-            items.append(Item(item_id, words, *parts))
-    return BlockMaxIndex(items)
+    items = [_item(hasher, *row) for row in rows]
+    return BlockMaxIndex([item for item in items if len(item.words)], whole=whole)
+
+
+def _describe_parts(items: DataFrame, parts: int) -> Iterator[Benchmark]:
+    """The values of the whole benchmark, with the word counts that each part needs."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(PUNCTUATION_AND_SPACE)
+        for batch in batches:
+            words = [_item(hasher, None, row["question"], row["answer"]).words for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("part"), pa.array([len(w) for w in words], pa.int64()),
+                 pa.array([np.unique(w).view(np.int64) for w in words], pa.list_(pa.int64()))],
+                names=["part", "n_words", "words"])
+
+    described = staged(items.select("part", "question", "answer").mapInArrow(
+        describe, "part int, n_words long, words array<long>").where("n_words > 0"), "benchmark-words")
+    count, total, longest = described.agg(F.count(F.lit(1)), F.sum("n_words"), F.max("n_words")).first()
+    found = staged(described.select("part", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("items"), F.collect_set("part").alias("parts")), "benchmark-word-counts")
+    for part in range(parts):
+        rows = found.where(F.array_contains("parts", part)).select("word", "items").toArrow()
+        words = rows.column("word").to_numpy().view(np.uint64)
+        yield Benchmark(count, (total or 0) / max(count, 1), longest or 0,
+                        dict(zip(words.tolist(), rows.column("items").to_pylist(), strict=True)))
 
 
 RESULT_TYPE = "item_id long, score double, question_overlap double, answer_overlap double"
@@ -208,24 +248,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                              answer.alias("answer"))
     chars = items.agg(F.sum(F.length("question") + F.coalesce(F.length("answer"), F.lit(0)))).first()[0] or 0
     parts = 1 + int(chars) // INDEX_CHARS
-    leaks = [_search_part(spark, docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
-                          items.where(F.pmod(F.xxhash64("question"), F.lit(parts)) == part))
-             for part in range(parts)]
+    items = items.withColumn("part", F.pmod(F.xxhash64("question"), F.lit(parts)).cast("int"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    leaks = [_search_part(spark, texts, items.where(F.col("part") == part), whole)
+             for part, whole in enumerate(_describe_parts(items, parts) if parts > 1 else [None])]
     found = leaks[0]
     for more in leaks[1:]:
         found = found.union(more)
     return found.withColumnRenamed("doc_id", id_col)
 
 
-def _search_part(spark: SparkSession, docs: DataFrame, items: DataFrame) -> DataFrame:
+def _search_part(spark: SparkSession, docs: DataFrame, items: DataFrame, whole: Benchmark | None) -> DataFrame:
     """Search one index, whose size is bounded, in all documents."""
-    rows = [(r["item_id"], *(split_item(r["question"]) if r["answer"] is None else (r["question"], r["answer"])))
-            for r in items.collect()]
-    shared = spark.sparkContext.broadcast(rows)
+    rows = [(r["item_id"], r["question"], r["answer"]) for r in items.collect()]
+    shared = spark.sparkContext.broadcast((rows, whole))
     schema = docs.select("doc_id").schema.simpleString()[len("struct<"):-1].replace(":", " ")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, hasher = build_index(shared.value), WordHasher(PUNCTUATION_AND_SPACE)
+        index, hasher = build_index(*shared.value), WordHasher(PUNCTUATION_AND_SPACE)
         for batch in batches:
             found = []
             for row, text in enumerate(batch.column("text")):

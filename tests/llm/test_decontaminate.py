@@ -68,6 +68,24 @@ def test_parts_and_empty_tables(spark, data_root, monkeypatch):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_parts_score_edited_items_alike(spark, monkeypatch):
+    # Items and their edited copies are made up for the test.
+    chance = random.Random(5)
+    items = [(i, " ".join(f"w{int(chance.paretovariate(0.7)) % 300}" for _ in range(chance.randrange(8, 40))) + ". " +
+              " ".join(f"a{chance.randrange(40)}" for _ in range(4))) for i in range(60)]
+    edited = [(i, " ".join(w for w in text.split() if chance.random() > 0.12)) for i, text in items]
+    docs = spark.createDataFrame(edited, "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id long, text string").coalesce(1)
+
+    def scores():
+        return {(r["doc_id"], r["item_id"]): (round(r["score"], 9), r["question_overlap"], r["answer_overlap"])
+                for r in decontaminate.find_leaks(docs, benchmark).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(decontaminate, "INDEX_CHARS", 3000)
+    assert len(whole) > 10 and scores() == whole
+
+
 def test_word_hashes_follow_the_words(monkeypatch):
     text = "The cat,\tthe CAT é " * 50 + "x" * 3000
     hasher = WordHasher()
