@@ -1,20 +1,21 @@
 """Personal data in texts, and the words around it that give it away.
 
-Addresses, card and phone numbers are found by pattern. A word near one of
-them can reveal it just as well, when the two hardly ever occur apart. How
-much a word reveals is estimated over the corpus: the pointwise mutual
-information of word and entity, as a share of the information that naming the
-entity carries. Words above a threshold are reported as well, and generalised
-with the rest when a text is sanitised.
+Addresses, card and phone numbers are found by pattern. A word in the same
+document can reveal one of them just as well, when the two hardly ever occur
+apart. How much a word reveals is estimated over the corpus: the pointwise
+mutual information of word and entity, as a share of the information that
+naming the entity carries. Words above a threshold are reported wherever they
+stand in a document with the entity, and generalised with the rest when a text
+is sanitised.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .spans import count_kind, listing, of_kind, pattern_spans
-from .texts import read_documents, staged, whole_text
+from .texts import read_documents, staged, staged_ids, whole_text
 
 # Each pattern starts only where a run of its characters starts or where the
 # match before it ended, so that a very long run is tried once.
@@ -26,8 +27,6 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"[\p{L}\p{M}]{3,}+"
 
-#: Code points on either side of an entity that are searched for revealing words.
-CONTEXT_CHARS = 60
 #: Share of an entity's information that a word must reveal to be reported.
 DISCLOSURE = 0.9
 #: Documents in which word and entity must occur together.
@@ -50,16 +49,32 @@ def _entities(text: Column) -> Column:
                     of_kind(ips, "ip", 2), of_kind(cards, "card", 3), of_kind(phones, "phone", 4))
 
 
+def _word_positions(texts: DataFrame) -> DataFrame:
+    """Every word of every ``text``, in lower case as ``term``, with ``start`` and ``end``.
+
+    The other columns stay, and ``row`` tells rows of ``texts`` apart.
+    """
+    others = [name for name in texts.columns if name != "text"]
+    pieces = F.arrays_zip(F.split("text", WORD, -1).alias("between"),
+                          F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("word"))
+    so_far = Window.partitionBy("row").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    return (texts.withColumn("row", F.monotonically_increasing_id())
+            .select("row", *others, F.posexplode(pieces).alias("pos", "piece"))
+            .select("row", *others, "pos", "piece.between", "piece.word").where("word IS NOT NULL")
+            .withColumn("end", F.sum(F.length("between") + F.length("word")).over(so_far).cast("int"))
+            .select("row", *others, F.lower("word").alias("term"),
+                    (F.col("end") - F.length("word")).alias("start"), "end"))
+
+
 def _document_counts(docs: DataFrame, text: Column) -> DataFrame:
     """In how many documents each word occurs."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
-    return docs.select(F.explode(words).alias("term")).groupBy("term").agg(
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    return docs.select(F.explode(F.array_distinct(F.transform(words, F.lower))).alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("with_term"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       disclosure: float = DISCLOSURE, min_together: int = MIN_TOGETHER,
-                       context_chars: int = CONTEXT_CHARS) -> DataFrame:
+                       disclosure: float = DISCLOSURE, min_together: int = MIN_TOGETHER) -> DataFrame:
     """Find personal data and revealing words in whole texts.
 
     Returns one row per input row: the id and ``spans``, an array ordered by
@@ -70,55 +85,43 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     holds carries no information, so no word can reveal it.
     """
     text = whole_text(text_col)
-    spans = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_key"),
-                        text.alias("text"), _entities(text).alias("spans"))
+    spans = docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_key"), _entities(text).alias("spans"))
     found = staged(spans.select("doc", "text_key", F.transform("spans", lambda s: F.struct(
         s["kind_order"].alias("kind_order"), s["start"].alias("start"), s["end"].alias("end"),
-        s["kind"].alias("kind"), F.xxhash64(s["value"]).alias("entity"),
-        F.greatest(s["start"] - context_chars, F.lit(0)).alias("context_start"),
-        (s["end"] + context_chars >= F.length("text")).alias("to_text_end"),
-        F.substring(F.col("text"), F.greatest(s["start"] - context_chars, F.lit(0)) + 1,
-                    s["end"] + context_chars - F.greatest(s["start"] - context_chars, F.lit(0))
-                    ).alias("context"))).alias("spans")), "personal-data")
-
-    mentions = found.select("doc", "text_key", "spans", F.explode("spans").alias("mention"))
-    context = F.lower("mention.context")
-    # A word that touches the edge of the context may be cut, so it is left out.
-    near = F.filter(pattern_spans(context, WORD, F.lit(True)), lambda w: (
-        (w["start"] > 0) | (F.col("mention.context_start") == 0))
-        & ((w["end"] < F.length("mention.context")) | F.col("mention.to_text_end")))
-    terms = staged(
-        mentions.select("doc", "text_key", "spans", F.col("mention.entity").alias("entity"),
-                        F.col("mention.context_start").alias("base"), F.explode(near).alias("word"))
-        .select("doc", "text_key", "entity", "spans", F.col("word.value").alias("term"),
-                (F.col("word.start") + F.col("base")).alias("start"),
-                (F.col("word.end") + F.col("base")).alias("end"))
-        .where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"])))
-        .drop("spans"), "nearby-words")
-
-    total = found.agg(F.count(F.lit(1)).alias("documents"))
-    with_entity = (mentions.select("doc", "text_key", "mention.entity").distinct()
-                   .groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
-    together = (terms.select("doc", "text_key", "entity", "term").distinct()
+        s["kind"].alias("kind"), F.xxhash64(s["value"]).alias("entity"))).alias("spans")), "personal-data")
+
+    documents = found.count()
+    mentions = found.select("doc", "text_key", F.explode(F.array_distinct("spans.entity")).alias("entity"))
+    # Only these entities can be revealed, so only the words around them are paired.
+    with_entity = staged(mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")).where(
+        (F.col("with_entity") >= min_together) & (F.col("with_entity") < documents)), "shared-entities")
+    holders = staged_ids(mentions.join(with_entity, "entity").groupBy("doc", "text_key").agg(
+        F.collect_set("entity").alias("entities")), "documents-with-entities")
+    words = staged(_word_positions(docs.select(F.col(id_col).alias("row_doc"), text.alias("text")).join(
+        holders, F.col("row_doc").eqNullSafe(F.col("doc")) & (F.xxhash64("text") == F.col("text_key")))
+        .select("doc", "text_key", "entities", "text")), "words-with-entities")
+
+    together = (words.select("row", "entities", "term").distinct().select(F.explode("entities").alias("entity"), "term")
                 .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
                 .where(F.col("together") >= min_together))
-    shared = F.ln(F.col("documents") * F.col("together") / (F.col("with_entity") * F.col("with_term")))
-    carried = F.ln(F.col("documents") / F.col("with_entity"))
+    shared = F.ln(documents * F.col("together") / (F.col("with_entity") * F.col("with_term")))
+    carried = F.ln(documents / F.col("with_entity"))
     revealing = staged(
         together.join(with_entity, "entity").join(_document_counts(docs, text), "term")
-        .join(F.broadcast(total))  # a single row
-        .where((carried > 0) & (shared >= disclosure * carried)).select("entity", "term"),
-        "revealing-words")
-    added = (terms.join(revealing, ["entity", "term"], "left_semi").groupBy("doc", "text_key")
+        .where(shared >= disclosure * carried).select("entity", "term"), "revealing-words")
+    added = (words.select("doc", "text_key", "term", "start", "end", F.explode("entities").alias("entity"))
+             .join(revealing, ["entity", "term"], "left_semi").groupBy("doc", "text_key")
              .agg(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("terms")))
 
     shown = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
                                                     s["end"].alias("end")))
+    apart = F.filter(F.array_sort("terms"), lambda t: ~F.exists(
+        "spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     return (found.join(added, found["doc"].eqNullSafe(added["doc"])
                        & (found["text_key"] == added["text_key"]), "left")
             .select(found["doc"].alias(id_col), found["text_key"],
-                    F.concat(shown, F.coalesce(F.array_sort("terms"), none)).alias("spans")))
+                    F.concat(shown, F.coalesce(apart, none)).alias("spans")))
 
 
 def redact(text: Column, spans: Column) -> Column:
