@@ -10,21 +10,23 @@ and no candidate is capped.
 The block side is a dimension that does not grow with the event data. Its
 size is bounded before it is broadcast, so the large address side is never
 shuffled (and a hot address costs nothing extra). Otherwise both sides are
-shuffled on the bucket, and the few hot buckets are split off into a
-broadcast join of their own blocks (see ``join_addresses``).
+shuffled on the bucket and a salt, which spreads a hot address over several
+tasks (see ``join_addresses``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.network import CIDR_PATTERN, ipv4_to_long
 from .broadcast import DEFAULT_BROADCAST_ROWS, sized_side
 
 BUCKET = "_bucket"
+#: Tasks among which a shuffled join spreads the rows of one address.
+SALTS = 16
 
 
 def parse_blocks(blocks: DataFrame, network_col: str = "network") -> DataFrame:
@@ -114,54 +116,26 @@ def _range_condition(f: DataFrame, b: DataFrame, address_col: str, inclusive: bo
     return cond
 
 
-def hot_buckets(facts: DataFrame, bucket_col: str, share: float) -> list[int]:
-    """Buckets holding more than ``share`` of the rows (at most 1/share of them).
-
-    One pass over the facts: an aggregate per bucket (at most one row per
-    bucket, 2**bucket_bits), the total over those counts, and only the few
-    hot buckets reach the driver.
-    """
-    counts = facts.groupBy(bucket_col).count()
-    total = F.sum("count").over(Window.partitionBy())
-    rows = (counts.withColumn("_total", total)
-            .where(F.col("count") > F.lit(share) * F.col("_total"))
-            .select(bucket_col).collect())
-    return [r[0] for r in rows]
-
-
 def join_addresses(facts: DataFrame, address_col: str, index: BlockIndex,
-                   how: str = "inner", hot_share: float | None = 0.01) -> DataFrame:
+                   how: str = "inner", salts: int = SALTS) -> DataFrame:
     """Join rows carrying a parsed address (``bigint``) to every block containing it.
 
-    ``how`` is ``inner`` (one row per match), ``left_anti`` (rows in no block)
-    or ``left_semi`` (rows in at least one block). The bucket column is dropped
-    from the result.
-
-    With a broadcast index the join is map-side. Otherwise it shuffles on the
-    bucket, and hot buckets (each over ``hot_share`` of the fact rows, found by
-    one counting pass) are split off: their rows join a broadcast of only
-    those buckets' blocks, whose size is checked, while the other rows take
-    the shuffle join. A fact row only ever matches blocks of its own bucket, so
-    the union is exact. ``hot_share=None`` skips the split and leaves skew to
-    adaptive execution.
+    ``how`` is ``inner`` (one row per match), ``left`` (the same, and rows in
+    no block once), ``left_anti`` (rows in no block) or ``left_semi`` (rows in
+    at least one block). The bucket column is dropped from the result.
+
+    With a broadcast index the join is map-side. Otherwise both sides are
+    shuffled on the bucket and a salt: each fact row takes one of ``salts``
+    values and each block has a copy for all of them. A hot address is then
+    spread over as many tasks, the facts are scanned once, and the same plan
+    serves a stream.
     """
-    shift = 32 - index.bucket_bits
-    f = facts.where(F.col(address_col).isNotNull()).withColumn(
-        "_fact_bucket", F.shiftright(F.col(address_col), shift))
-    b = index.frame
-    drop = ["_fact_bucket"] + ([BUCKET] if how == "inner" else [])
-    if index.broadcast or hot_share is None:
-        return f.join(b, _range_condition(f, b, address_col, index.inclusive), how).drop(*drop)
-    hot = hot_buckets(f, "_fact_bucket", hot_share)
-    if not hot:
-        return f.join(b, _range_condition(f, b, address_col, index.inclusive), how).drop(*drop)
-    is_hot = F.col("_fact_bucket").isin(hot)
-    hot_blocks = sized_side(b.where(F.col(BUCKET).isin(hot)))
-    f_hot, f_rest = f.where(is_hot), f.where(~is_hot)
-    b_rest = b.where(~F.col(BUCKET).isin(hot))
-    part_hot = f_hot.join(hot_blocks.frame,
-                          _range_condition(f_hot, hot_blocks.frame, address_col, index.inclusive),
-                          how)
-    part_rest = f_rest.join(b_rest, _range_condition(f_rest, b_rest, address_col,
-                                                      index.inclusive), how)
-    return part_hot.unionByName(part_rest).drop(*drop)
+    f = facts if how == "left" else facts.where(F.col(address_col).isNotNull())
+    f = f.withColumn("_fact_bucket", F.shiftright(F.col(address_col), 32 - index.bucket_bits))
+    b, salted = index.frame, []
+    if not index.broadcast:
+        f = f.withColumn("_salt", (F.rand(seed=0) * salts).cast("int"))
+        b = b.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted = [f["_salt"] == b["_copy"]]
+    joined = f.join(b, _range_condition(f, b, address_col, index.inclusive) + salted, how)
+    return joined.drop("_fact_bucket", BUCKET, "_salt", "_copy")

@@ -22,8 +22,8 @@ and the matches are aggregated with a partial aggregate, so the only shuffle
 carries one row per output group and map task. When the blocks are too large
 to broadcast, purchases are first aggregated per address text (the partial
 aggregate collapses a hot address before any shuffle) and the much smaller
-per-address table is shuffle-joined, with hot address buckets split off into
-a broadcast join of their own blocks.
+per-address table is shuffle-joined, spread over several tasks per address
+bucket.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from ..functions.network import ipv4_to_long, is_in_range, register_is_in_range
 from ..operators.broadcast import DEFAULT_BROADCAST_ROWS, sized_side
 from ..operators.range_join import BlockIndex, index_blocks, join_addresses, once, parse_blocks
+from ..operators.specific_ranges import index_ranges, most_specific_ranges
 from ..operators.topk import global_top_k, top_k_per_group
 from ..session import unique_name
 from ..sources import tables
@@ -224,25 +225,22 @@ def top_categories_per_country(purchases: DataFrame, blocks: DataFrame, location
         .select("country", "category", as_double("total_money_sum"))
 
 
+def specific_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """Disjoint address ranges with the ``network`` and ``country`` of their most specific block."""
+    located = block_countries(blocks, locations, ALL)
+    return most_specific_ranges(located.select(
+        "network", "country", "prefix_length", "first_address", "last_address"))
+
+
 def country_revenue_longest_prefix(purchases: DataFrame, blocks: DataFrame,
                                    locations: DataFrame) -> DataFrame:
     """Money per country when each purchase takes only its most specific block.
 
-    Purchases are first aggregated per address text (a partial aggregate, so a
-    hot address collapses before the shuffle); each text then takes the block
-    with the longest prefix, ties to the smaller network text, via ``min_by``.
-    Both aggregates group by the address text, so the second reuses the first
-    one's shuffle (the block join is map-side).
+    The blocks are first cut into disjoint ranges, so each purchase matches at
+    most one and nothing is compared or shuffled per address.
     """
-    index = block_index(blocks, locations, ALL)
-    per_text = (purchases.groupBy("ip").agg(F.count(F.lit(1)).alias("n"),
-                                            F.sum("price").alias("money"))
-                .select("ip", "n", "money", once(ipv4_to_long("ip"), "address")))
-    matches = join_addresses(per_text, "address", index)
-    best = matches.groupBy("ip").agg(
-        F.any_value("n").alias("n"), F.any_value("money").alias("money"),
-        F.min_by("country", F.struct(-F.col("prefix_length"), F.col("network"))).alias("country"))
-    return (_totals(best, ["country"])
+    index = index_ranges(specific_countries(blocks, locations), blocks.count())
+    return (_totals(purchase_matches(purchases, index), ["country"])
             .select("country", "purchase_count", as_double("total_money_sum")))
 
 

@@ -1,12 +1,19 @@
-"""What is known about products: a clean catalog, and prices far off the usual."""
+"""What is known about products: a clean catalog, companions, and prices far off the usual."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.network import ipv4_to_long
+from ..operators.range_join import once
+from ..operators.topk import top_k_per_group
+from ..session import stored
 from ..sources import tables
 
+#: Products of one buyer up to which each is paired with each.
+BUSY_BASKET = 200
+
 
 def tidied(text: Column) -> Column:
     """Without white space at the ends; each run of it inside becomes one space."""
@@ -62,6 +69,66 @@ def price_outliers(purchases: DataFrame, reach: str = "1.5") -> DataFrame:
                     F.col("usual_high").cast("double").alias("usual_high")))
 
 
+def _companions_of_busy_buyers(owned: DataFrame, least: int, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the busy buyers' baskets add, without pairing their products one by one.
+
+    ``owned`` holds (buyer, product) rows. Products with the same busy buyers
+    form a set, and only different sets are paired. Returns the set of each
+    product; the number of busy buyers that two sets share; and for each set
+    the first ``k + 1`` companions by that number, as nobody else can come
+    before them.
+    """
+    members = owned.groupBy("product").agg(F.struct(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("buyer")), F.bit_xor(F.xxhash64("buyer", F.lit(1)))).alias("held_by"))
+    holders = owned.join(members, "product").select("buyer", "held_by").distinct()
+    shared = (holders.join(holders.withColumnRenamed("held_by", "other"), "buyer")
+              .groupBy("held_by", "other").agg(F.count(F.lit(1)).alias("busy_buyers")))
+    names = top_k_per_group(members, ["held_by"], [], ["product"], k + 1).select(
+        F.col("held_by").alias("other"), F.col("product").alias("companion"))
+    leading = top_k_per_group(shared.where(F.col("busy_buyers") >= least).join(names, "other"),
+                              ["held_by"], ["busy_buyers"], ["companion"], k + 1)
+    return members, shared, leading.select("held_by", "companion", F.col("busy_buyers").alias("buyer_count"))
+
+
+def products_bought_together(purchases: DataFrame, k: int = 10, least: int = 2,
+                             busy_basket: int = BUSY_BASKET) -> DataFrame:
+    """For each product, at most ``k`` others that the most buyers bought as well.
+
+    A buyer is an address as a number; invalid addresses and missing products
+    are left out. ``buyer_count`` is the number of buyers of both products, at
+    least ``least``, and ``share`` its part of the buyers of ``product``.
+
+    The products of a buyer are paired only up to ``busy_basket`` of them, so
+    the pairs stay proportional to the purchases. A shared address such as a
+    proxy may buy the whole range; what these few buyers add is worked out from
+    sets of products that the same ones of them bought.
+    """
+    bought = purchases.where("product IS NOT NULL").select(once(ipv4_to_long("ip"), "buyer"), "product")
+    baskets = stored(bought.where("buyer IS NOT NULL").distinct(), "baskets")
+    sizes = baskets.groupBy("buyer").agg(F.count(F.lit(1)).alias("products")).where("products > 1")
+    paired = baskets.join(sizes.where(F.col("products") <= busy_basket), "buyer").drop("products")
+    owned = stored(baskets.join(sizes.where(F.col("products") > busy_basket), "buyer").drop("products"),
+                   "busy-baskets")
+    held_by, busy_pairs, leading = _companions_of_busy_buyers(owned, least, k)
+
+    pairs = (paired.join(paired.withColumnRenamed("product", "companion"), "buyer")
+             .where("product <> companion")
+             .groupBy("product", "companion").agg(F.count(F.lit(1)).alias("quiet_buyers")))
+    counted = (pairs.join(held_by, "product", "left")
+               .join(held_by.select(F.col("product").alias("companion"), F.col("held_by").alias("other")),
+                     "companion", "left")
+               .join(busy_pairs, ["held_by", "other"], "left")
+               .select("product", "companion",
+                       (F.col("quiet_buyers") + F.coalesce("busy_buyers", F.lit(0))).alias("buyer_count")))
+    by_busy_buyers = held_by.join(leading, "held_by").where("product <> companion").select(
+        "product", "companion", "buyer_count")
+    companions = (counted.unionByName(by_busy_buyers).groupBy("product", "companion")
+                  .agg(F.max("buyer_count").alias("buyer_count")).where(F.col("buyer_count") >= least))
+    buyers = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
+    return (top_k_per_group(companions, ["product"], ["buyer_count"], ["companion"], k).join(buyers, "product")
+            .select("product", "companion", "buyer_count", (F.col("buyer_count") / F.col("buyers")).alias("share")))
+
+
 def build_product_catalog_at(spark: SparkSession, folder: str) -> DataFrame:
     """Clean name and main category for every product text."""
     return build_product_catalog(tables.purchases(spark, folder))
@@ -70,3 +137,8 @@ def build_product_catalog_at(spark: SparkSession, folder: str) -> DataFrame:
 def price_outliers_at(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases priced far outside their product's usual range."""
     return price_outliers(tables.purchases(spark, folder))
+
+
+def products_bought_together_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten companions for every product, by the number of buyers of both."""
+    return products_bought_together(tables.purchases(spark, folder))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the product queries."""
 
+from .geo_sql import PURCHASE_ADDRESSES
+
 
 def _tidied(column: str) -> str:
     return (f"trim(regexp_replace({column}, '[ \\t\\r\\n]+', ' ', 'g'), ' ')")
@@ -40,3 +42,18 @@ SELECT p.product, p.price, p.purchase_ts, p.category, p.ip, p.pd,
        CAST(low AS DOUBLE) AS usual_low, CAST(high AS DOUBLE) AS usual_high
 FROM purchases p JOIN usual u ON p.product IS NOT DISTINCT FROM u.product
 WHERE p.price < low OR p.price > high"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + PURCHASE_ADDRESSES + """, baskets AS (
+  SELECT DISTINCT address, product FROM purchase_addresses
+  WHERE address IS NOT NULL AND product IS NOT NULL
+), buyers AS (
+  SELECT product, count(*) AS buyers FROM baskets GROUP BY product
+), pairs AS (
+  SELECT a.product, b.product AS companion, count(*) AS buyer_count
+  FROM baskets a JOIN baskets b ON a.address = b.address AND a.product <> b.product
+  GROUP BY a.product, b.product HAVING count(*) >= 2
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY product ORDER BY buyer_count DESC, companion) AS n FROM pairs
+)
+SELECT product, companion, buyer_count, buyer_count / buyers AS share
+FROM numbered JOIN buyers USING (product) WHERE n <= 10"""

@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are tuned for. AQE re-plans joins and coalesces
 #: partitions at run time; the skew-join rule splits a hot address's shuffle
@@ -62,6 +62,20 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/basketlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint root and read it back.
+
+    The rows are computed once however often they are used, and survive the
+    loss of executors. The folder is removed when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, label)
+    df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog-safe unique table or database name."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -55,11 +55,11 @@ def late_lines(lines: DataFrame) -> DataFrame:
 def country_revenue(lines: DataFrame, index: BlockIndex) -> DataFrame:
     """Per country: matches and money, joining the stream to static indexed blocks.
 
-    A stream cannot be counted ahead of the join, so hot buckets are not split
-    off here; with a broadcast index (the usual case) the join is map-side.
+    With a broadcast index (the usual case) the join is map-side; with a larger
+    one, a hot address is spread over several tasks.
     """
     facts = stream_purchases(lines).select("price", once(ipv4_to_long("ip"), "address"))
-    matches = join_addresses(facts, "address", index, hot_share=None)
+    matches = join_addresses(facts, "address", index)
     return (matches.groupBy("country")
             .agg(F.count(F.lit(1)).alias("purchase_count"),
                  F.sum("price").alias("total_money_sum")))

@@ -152,8 +152,8 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(rankings.top_categories_by_count_at(spark, sf001))
 
 
-@pytest.mark.parametrize("how", ["inner", "left_anti"])
-def test_hot_bucket_split_is_exact(spark, sf001, how):
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salted_join_is_exact(spark, sf001, how):
     from basketlens.operators.range_join import join_addresses, once
     purchases = tables.purchases(spark, sf001)
     blocks = tables.geo_blocks(spark, sf001)
@@ -166,9 +166,9 @@ def test_hot_bucket_split_is_exact(spark, sf001, how):
                       key=repr)
 
     want = rows(join_addresses(facts, "address", small, how))
-    # A low share makes the hot address's bucket (and some others) take the split path.
-    assert rows(join_addresses(facts, "address", large, how, hot_share=0.005)) == want
-    assert rows(join_addresses(facts, "address", large, how, hot_share=None)) == want
+    assert not large.broadcast
+    assert rows(join_addresses(facts, "address", large, how)) == want
+    assert rows(join_addresses(facts, "address", large, how, salts=1)) == want
 
 
 def test_broadcast_limit_follows_session_setting(spark, sf001):
@@ -182,6 +182,12 @@ def test_broadcast_limit_follows_session_setting(spark, sf001):
     assert geo.block_index(blocks).broadcast
 
 
+def test_purchases_are_scanned_once_when_blocks_are_shuffled(spark, sf001):
+    large = geo.block_index(tables.geo_blocks(spark, sf001), max_broadcast_rows=0)
+    plan = _static_plan(spark, geo.purchase_matches(tables.purchases(spark, sf001), large))
+    assert plan.count("purchases.parquet") == 1
+
+
 def _static_plan(spark, df) -> str:
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
