@@ -37,6 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     attach = sub.add_parser("attach-days", help="attach landed day directories in place")
     for name in ("landed_root", "database", "table", "table_location"):
         attach.add_argument(name)
+    refresh = sub.add_parser("refresh-summary", help="load new landed files and renew their days' summary")
+    for name in ("landed_root", "store"):
+        refresh.add_argument(name)
     compact = sub.add_parser("compact-days", help="rewrite small landed files into large ones")
     compact.add_argument("landed_root")
     compact.add_argument("--target-mb", type=int, default=128)
@@ -46,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"basketlens-{args.command}")
-    from .plans import warehouse
+    from .plans import daily_summary, warehouse
     from .streaming import ingest
     if args.command == "land-stream":
         lines = ingest.read_event_files(spark, args.source_dir, args.files_per_batch)
@@ -61,6 +64,8 @@ def main(argv: list[str] | None = None) -> None:
                                                args.quarantine_dir)
     elif args.command == "reload-day":
         result = warehouse.reload_day_partition(spark, args.landed_root, args.table, args.day)
+    elif args.command == "refresh-summary":
+        result = daily_summary.refresh_daily_summary(spark, args.landed_root, args.store)
     elif args.command == "attach-days":
         result = warehouse.attach_day_partitions(spark, args.landed_root, args.database,
                                                  args.table, args.table_location)
