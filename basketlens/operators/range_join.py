@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.network import CIDR_PATTERN, ipv4_to_long
@@ -55,13 +55,16 @@ def bucket_rows_bound(blocks: DataFrame, bucket_bits: int = 16,
     """An upper bound on the rows ``index_blocks`` makes from ``blocks``.
 
     A block of prefix p >= bucket_bits lies in one bucket; a shorter one spans
-    exactly 2**(bucket_bits - p) buckets. Computed from the prefix text alone
-    (one cheap aggregate), counting every row whose prefix is unreadable as one.
+    exactly 2**(bucket_bits - p) buckets. Computed from the prefix text alone, as
+    a metric of one scan without a shuffle; a row whose prefix is unreadable
+    counts as one.
     """
     p = F.regexp_extract(F.col(network_col), r"/([0-9]{1,2})\z", 1).try_cast("int")
     rows = F.when(p < bucket_bits, F.pow(F.lit(2), F.lit(bucket_bits) - p)).otherwise(1)
-    total = blocks.agg(F.sum(rows.cast("long"))).first()[0]
-    return int(total or 0)
+    size = Observation()
+    (blocks.select(network_col).observe(size, F.sum(rows.cast("long")).alias("rows"))
+     .write.format("noop").mode("overwrite").save())
+    return int(size.get["rows"] or 0)
 
 
 def once(expr: Column, name: str) -> Column:

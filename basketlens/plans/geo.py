@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.network import ipv4_to_long, is_in_range, register_is_in_range
-from ..operators.broadcast import DEFAULT_BROADCAST_ROWS, sized_side
+from ..operators.broadcast import DEFAULT_BROADCAST_ROWS
 from ..operators.range_join import BlockIndex, index_blocks, join_addresses, once, parse_blocks
 from ..operators.specific_ranges import index_ranges, most_specific_ranges
 from ..operators.topk import global_top_k, top_k_per_group
@@ -61,7 +61,8 @@ def block_countries(blocks: DataFrame, locations: DataFrame, rule: str = LOCATED
     """Valid, parsed blocks with their location attributes under ``rule``.
 
     Columns: network, geoname_id, prefix_length, first_address, last_address,
-    country, country_iso_code, continent_name, is_in_european_union.
+    country, country_iso_code, continent_name, is_in_european_union. Spark
+    broadcasts the locations if their size allows it.
     """
     parsed = parse_blocks(blocks.select("network", "geoname_id"))
     locs = locations_by_id(locations)
@@ -75,8 +76,7 @@ def block_countries(blocks: DataFrame, locations: DataFrame, rule: str = LOCATED
         how = "left"
     else:
         raise ValueError(f"unknown block rule {rule!r}")
-    small = sized_side(locs)
-    return parsed.join(small.frame, "geoname_id", how).select(
+    return parsed.join(locs, "geoname_id", how).select(
         "network", "geoname_id", "prefix_length", "first_address", "last_address",
         *LOCATION_COLUMNS)
 

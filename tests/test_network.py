@@ -206,3 +206,13 @@ def test_row_level_geo_queries_never_shuffle(spark, sf001):
 def test_country_totals_shuffle_once(spark, sf001):
     plan = _static_plan(spark, geo.country_revenue_at(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_building_top_countries_starts_one_job(spark, sf001):
+    inputs = [read(spark, sf001) for read in (tables.purchases, tables.geo_blocks, tables.geo_locations)]
+    spark.sparkContext.setJobGroup("top-countries", "building the query")
+    try:
+        geo.top_countries(*inputs)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("top-countries")) <= 1
+    finally:
+        spark.sparkContext.setJobGroup("", "")
