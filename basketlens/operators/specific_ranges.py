@@ -48,9 +48,11 @@ def most_specific_ranges(blocks: DataFrame, inclusive: bool = False) -> DataFram
               & F.col("first_address").between(F.col("block_first") + edge, F.col("block_last") - edge))
     others = [c for c in blocks.columns if c not in ("first_address", "last_address")]
     block = F.struct(*[F.col("block_prefix" if c == "prefix_length" else c).alias(c) for c in others])
-    owned = candidates.join(inside, around, "left").groupBy("first_address").agg(
-        F.min_by(block, F.when(F.col("block_prefix").isNotNull(),
-                               F.struct(-F.col("block_prefix"), F.col("network")))).alias("block"))
+    found = candidates.join(sized_side(inside).frame, around).select(
+        "first_address", block.alias("block"), F.struct(-F.col("block_prefix"), "network").alias("order"))
+    nowhere = starts.select("first_address", *[F.lit(None).cast(found.schema[c].dataType).alias(c)
+                                               for c in ("block", "order")])
+    owned = found.unionByName(nowhere).groupBy("first_address").agg(F.min_by("block", "order").alias("block"))
     following = F.lead("first_address").over(Window.partitionBy(region).orderBy("first_address"))
     region_end = F.shiftleft(region + 1, 32 - REGION_BITS)
     return (owned.withColumn("last_address", F.coalesce(following, region_end) - 1)

@@ -38,7 +38,7 @@ from ..operators.broadcast import DEFAULT_BROADCAST_ROWS
 from ..operators.range_join import BlockIndex, index_blocks, join_addresses, once, parse_blocks
 from ..operators.specific_ranges import index_ranges, most_specific_ranges
 from ..operators.topk import global_top_k, top_k_per_group
-from ..session import unique_name
+from ..session import stored, unique_name
 from ..sources import tables
 from .rankings import as_double
 
@@ -226,10 +226,13 @@ def top_categories_per_country(purchases: DataFrame, blocks: DataFrame, location
 
 
 def specific_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """Disjoint address ranges with the ``network`` and ``country`` of their most specific block."""
-    located = block_countries(blocks, locations, ALL)
-    return most_specific_ranges(located.select(
-        "network", "country", "prefix_length", "first_address", "last_address"))
+    """Disjoint address ranges with the ``network`` and ``country`` of their most specific block.
+
+    The blocks are stored once parsed, as cutting them reads them several times.
+    """
+    located = block_countries(blocks, locations, ALL).select(
+        "network", "country", "prefix_length", "first_address", "last_address")
+    return most_specific_ranges(stored(located, "located-blocks"))
 
 
 def country_revenue_longest_prefix(purchases: DataFrame, blocks: DataFrame,
