@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: Bytes of text that a task tokenises at once; a longer text is taken alone.
 BYTES_AT_ONCE = 1_000_000
+#: Characters of words and their groups that a worker remembers, some 200 MB in all.
+REMEMBERED_CHARS = 16_000_000
 
 ALIGNED = """text_key binary, copies long, n_a long, n_b long, n_groups long, n_links long,
              groups string, pairs array<long>, times array<long>"""
@@ -57,32 +61,43 @@ class Aligner:
         bytes_a = [bytes(to_byte.get(c, 63) for c in entries.get(i, "")) for i in range(max(entries) + 1)]
         bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                    for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.bytes_a, self.bytes_b = (np.array(known, dtype=object) for known in (bytes_a, bytes_b))
+        self.bytes_a, self.bytes_b = bytes_a, bytes_b
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in known]) for known in (bytes_a, bytes_b))
         # An id as text with what follows it: a comma inside a group, else the end of its side.
         self.names_a, self.names_b = (
             np.array([f"{i}{mark}" for mark in (",", end) for i in range(len(known))], dtype=object)
             for known, end in ((bytes_a, "|"), (bytes_b, ";")))
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
-        """Token ids of both per text; none if either loses or changes a byte."""
-        of_a = self.a.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
+    def _encode(self, units: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
+        """Token ids of both per unit; none if either loses or changes a byte."""
+        of_a = self.a.encode_batch_fast([" " + unit for unit in units], add_special_tokens=False)
         found = []
-        for text, a, b in zip(texts, of_a, self.b.encode(texts, num_threads=1)):
-            a, b, raw = np.array(a.ids, dtype=np.int64), np.array(b, dtype=np.int64), b" " + text.encode()
-            same = b"".join(self.bytes_a[a]) == raw and b"".join(self.bytes_b[b]) == raw
-            found.append((a, b) if text and same else None)
+        for unit, a, b in zip(units, of_a, self.b.encode(units, num_threads=1)):
+            a, raw = a.ids, b" " + unit.encode()
+            same = (b"".join(map(self.bytes_a.__getitem__, a)) == raw
+                    and b"".join(map(self.bytes_b.__getitem__, b)) == raw)
+            found.append((a, b) if same else None)
         return found
 
-    def align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
-        """Measures, groups and linked pairs of texts, all lined up in one row of bytes."""
-        a, b = (np.concatenate([ids[side] for ids in encoded]) for side in (0, 1))
+    def align(self, units: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """Line up the tokens of several units in one row of bytes.
+
+        Returns per unit whether it keeps its bytes and the numbers of tokens,
+        groups and links; per unit its groups; and all linked pairs in turn.
+        """
+        encoded = self._encode(units)
+        kept = np.flatnonzero([ids is not None for ids in encoded])
+        numbers, groups = np.zeros((len(units), 5), dtype=np.int64), [""] * len(units)
+        if not len(kept):
+            return numbers, groups, np.empty(0, dtype=np.int64)
+        sizes = np.array([[len(side) for side in encoded[i]] for i in kept])
+        a, b = (np.fromiter(chain.from_iterable(encoded[i][side] for i in kept), np.int64) for side in (0, 1))
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        upto_a, upto_b = (np.cumsum([len(ids[side]) for ids in encoded]) for side in (0, 1))
-        text_ends = ends_a[upto_a - 1]
+        upto = np.cumsum(sizes, axis=0)
+        unit_ends = ends_a[upto[:, 0] - 1]
         # Between two neighbouring ends lies the overlap of exactly one token of each.
         ends = np.union1d(ends_a, ends_b)
-        linked_a, linked_b = a[np.searchsorted(ends_a, ends)], b[np.searchsorted(ends_b, ends)]
+        linked = a[np.searchsorted(ends_a, ends)] * len(self.bytes_b) + b[np.searchsorted(ends_b, ends)]
         group_ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
 
         group_a, group_b = np.searchsorted(group_ends, ends_a), np.searchsorted(group_ends, ends_b)
@@ -94,19 +109,85 @@ class Aligner:
         words[np.arange(len(b)) + after_a[group_b]] = self.names_b[
             b + len(self.bytes_b) * (group_ends[group_b] == ends_b)]
 
-        ids = len(self.bytes_a) * len(self.bytes_b)
-        linked_text = np.searchsorted(text_ends, ends)
-        pairs, times = np.unique(linked_text * ids + linked_a * len(self.bytes_b) + linked_b, return_counts=True)
-        pair_text, pairs = np.divmod(pairs, ids)
-        pairs = (pairs // len(self.bytes_b) << 32) | pairs % len(self.bytes_b)
-        of_text = np.arange(len(encoded) + 1)
-        cut_pairs, cut_links = np.searchsorted(pair_text, of_text), np.searchsorted(linked_text, of_text)
-        cut_groups = np.concatenate([[0], np.searchsorted(group_ends, text_ends, "right")])
-        cut_words = np.concatenate([[0], upto_a + upto_b])
-        return [(len(encoded[i][0]), len(encoded[i][1]), cut_groups[i + 1] - cut_groups[i],
-                 cut_links[i + 1] - cut_links[i], "".join(words[cut_words[i]:cut_words[i + 1]])[:-1],
-                 pairs[cut_pairs[i]:cut_pairs[i + 1]], times[cut_pairs[i]:cut_pairs[i + 1]])
-                for i in range(len(encoded))]
+        counts = [np.diff(np.searchsorted(found, unit_ends, "right"), prepend=0) for found in (group_ends, ends)]
+        numbers[kept] = np.column_stack([np.ones(len(kept), np.int64), sizes, *counts])
+        stop = 0
+        for i, start, stop in zip(kept, [0, *upto.sum(axis=1)], upto.sum(axis=1)):
+            groups[i] = "".join(words[start:stop])[:-1]
+        return numbers, groups, linked
+
+
+class AlignedWords:
+    """Alignments of the words met so far, from which those of texts are put together.
+
+    No token reaches across a single space between two words, so a word with
+    the space before it has the same tokens everywhere. A text where a space
+    meets other white space is taken as one long word.
+    """
+
+    def __init__(self, aligner: Aligner):
+        self.aligner = aligner
+        self._clear()
+
+    def _clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.chars = 0
+        self.numbers, self.groups, self.links = np.zeros((0, 5), np.int64), [], np.empty(0, np.int64)
+        self.apart = np.empty(0, dtype=bool)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the words are kept, after aligning those not met before."""
+        new = list(set(words).difference(self.place))
+        if new and self.chars > REMEMBERED_CHARS:
+            self._clear()
+            new = list(set(words))
+        if new:
+            numbers, groups, links = self.aligner.align(new)
+            self.place |= zip(new, range(len(self.groups), len(self.groups) + len(new)))
+            self.chars += sum(map(len, new)) + sum(map(len, groups))
+            self.numbers, self.links = np.concatenate([self.numbers, numbers]), np.concatenate([self.links, links])
+            self.groups += groups
+            self.apart = np.concatenate([self.apart, [
+                bool(w) and not (w[0].isspace() or w[-1].isspace() or "▁" in w) for w in new]])
+        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers and groups per text; and each linked pair of a text with its number of links."""
+        split = [text.split(" ") for text in texts]
+        places = self._places(list(chain.from_iterable(split)))
+        starts = np.cumsum([0] + [len(words) for words in split])
+        whole = np.flatnonzero(~np.logical_and.reduceat(self.apart[places], starts[:-1]))
+        if len(whole):
+            for i in whole:
+                split[i] = [texts[i]]
+            places = self._places(list(chain.from_iterable(split)))
+            starts = np.cumsum([0] + [len(words) for words in split])
+        numbers = np.add.reduceat(self.numbers[places], starts[:-1], axis=0)
+        numbers[numbers[:, 0] < np.diff(starts)] = 0
+        joined = list(map(self.groups.__getitem__, places))
+        groups = [";".join(joined[start:stop]) for start, stop in zip(starts, starts[1:])]
+
+        counts = self.numbers[places, 4]
+        first_link = np.cumsum(self.numbers[:, 4]) - self.numbers[:, 4]
+        at = np.repeat(first_link[places] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        text = np.repeat(np.repeat(np.arange(len(texts)), np.diff(starts)), counts)
+        ids_b = len(self.aligner.bytes_b)
+        ids = len(self.aligner.bytes_a) * ids_b
+        pairs, times = np.unique(text * ids + self.links[at], return_counts=True)
+        text, pairs = np.divmod(pairs, ids)
+        return numbers, groups, text, (pairs // ids_b << 32) | pairs % ids_b, times
+
+
+_READY: dict[int, AlignedWords] = {}
+
+
+def _aligned_words(files: Broadcast) -> AlignedWords:
+    """Built once in each Python worker, and kept for its next tasks."""
+    key = hash(files.value)
+    if key not in _READY:
+        _READY.clear()
+        _READY[key] = AlignedWords(Aligner(*files.value))
+    return _READY[key]
 
 
 def align_texts(docs: DataFrame, folder: str | None = None, text_col: str = "text") -> DataFrame:
@@ -130,17 +211,16 @@ def align_texts(docs: DataFrame, folder: str | None = None, text_col: str = "tex
     files = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        words = _aligned_words(files)
         for batch in batches:
             for start, stop in slices_by_size(batch.column("text"), BYTES_AT_ONCE):
                 part = batch.slice(start, stop - start)
-                encoded = aligner.encode(part.column("text").to_pylist())
-                kept = [i for i, ids in enumerate(encoded) if ids]
-                if kept:
-                    part = part.take(pa.array(kept))
-                    columns = zip(*aligner.align([encoded[i] for i in kept]))
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("text_key"), part.column("copies"), *map(pa.array, columns)], names)
+                numbers, groups, text, pairs, times = words.align(part.column("text").to_pylist())
+                cuts = pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("text_key"), part.column("copies"), *map(pa.array, numbers[:, 1:].T), pa.array(groups),
+                     *[pa.ListArray.from_arrays(cuts, pa.array(found)) for found in (pairs, times)]],
+                    names).filter(pa.array(numbers[:, 0] > 0))
 
     names = [field.split()[0] for field in ALIGNED.split(",")]
     texts = (docs.select(F.col(text_col).alias("text")).where("text <> ''")
