@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .spans import bound
 from .texts import WHITE_SPACE, ascii_lower, read_documents, staged, whole_text
 
 MIN_DOCUMENTS = 10
@@ -47,7 +48,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
         "dropped-lines")
 
     split, positions = F.split(text, "\n", -1), dropped["positions"]
-    kept = F.filter(split, lambda line, i: ~F.array_contains(positions, i))
+    kept = bound(split, lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda i: lines[i]))
     joined = docs.join(dropped, docs[id_col].eqNullSafe(dropped["line_doc"])
                        & (F.xxhash64(text) == dropped["line_text"]), "left")
     added = {

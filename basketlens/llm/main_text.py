@@ -3,13 +3,14 @@
 A page is cut into blocks of text. The first pass decides a block from its
 markup, its share of link text, its length and its density of stop words.
 Short blocks say too little for that: the second pass gives each the label of
-the nearest decided block. Inside an article element, blocks belong to the
-article unless links or markup speak against it.
+the nearest decided block. Inside an article element only markup speaks against
+a block: a paragraph of links there is still part of the text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -25,11 +26,17 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 #: Elements whose text is never read as part of the page's main text.
 SKIPPED_TAGS = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script
     select style svg template textarea title""".split())
-#: Words in class, id or role that mark page furniture or reader comments.
+#: Names in class, id or role that mark page furniture or reader comments.
 FURNITURE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup
     promo promoted related reply replies share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split())
+#: Parts that a name may have besides, as in ``site-footer`` or ``comment-list``. Any other part,
+#: as in ``share-price``, makes it a name for something else.
+FURNITURE_PARTS = FURNITURE | frozenset("""area articles banner bar block body bottom box buttons container
+    content form global group header inner item items left lg links list main md media mobile module outer page
+    panel posts primary reader right section secondary signup site sm stories thread top user users wrap wrapper
+    xs""".split())
 STOP_WORDS = frozenset("""a an and are as at be by for from has in is it not of on or that the this to was
     were with au aux dans de des du elle en est et il la le les mais ne par pas pour que qui se sur un une
     aber auf das dem den der die ein eine für ich im ist mit nicht sich sie und von zu al como con del el
@@ -42,6 +49,15 @@ MIN_STOP_SHARE = 0.2
 GOOD, BAD, UNDECIDED = 1, 0, -1
 
 
+def is_furniture(names: str) -> bool:
+    """Whether one of the names in a class, id or role attribute stands for page furniture."""
+    for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split():
+        parts = [part for part in re.split(r"[^a-z]+", name) if part]
+        if not FURNITURE.isdisjoint(parts) and FURNITURE_PARTS.issuperset(parts):
+            return True
+    return False
+
+
 @dataclass
 class Block:
     region: int  # number of the article it lies in, 0 outside
@@ -58,14 +74,15 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, skipped, region
         self.blocks: list[Block] = []
-        self.regions = self.links = 0
+        self.regions = 0
+        self.counts: Counter[str] = Counter()  # open tags by name
         self.fresh = True
 
     def _state(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
 
     def _close(self, index: int) -> None:
-        self.links -= sum(tag == "a" for tag, _, _ in self.open[index:])
+        self.counts.subtract(tag for tag, _, _ in self.open[index:])
         del self.open[index:]
 
     def _close_implied(self, tag: str) -> None:
@@ -88,22 +105,19 @@ class _Blocks(HTMLParser):
             return
         skipped, region = self._state()
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        furniture = tag not in ("html", "body", "main") and not FURNITURE.isdisjoint(
-            re.split(r"[^a-z]+", marks.lower()))
+        furniture = tag not in ("html", "body", "main") and is_furniture(marks)
         if tag in ("article", "main") and not skipped and not furniture and not region:
             self.regions += 1
             region = self.regions
         skipped = skipped or furniture or tag in SKIPPED_TAGS or tag == "header" and not region
         self.open.append((tag, skipped, region))
-        self.links += tag == "a"
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.fresh = True
-        for index in range(len(self.open) - 1, -1, -1):
-            if self.open[index][0] == tag:
-                self._close(index)
-                return
+        if self.counts[tag]:
+            self._close(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if self.fresh:
@@ -120,56 +134,50 @@ class _Blocks(HTMLParser):
         self.link_count(data)
 
     def link_count(self, data: str) -> None:
-        if self.links:
+        if self.counts["a"]:
             self.blocks[-1].link_chars += len(data)
 
 
 def _first_pass(block: Block) -> int:
     if block.skipped:
         return BAD
-    if block.link_chars > MAX_LINK_SHARE * len(block.text) and (not block.region or " " in block.text):
+    if block.region:
+        return GOOD
+    if block.link_chars > MAX_LINK_SHARE * len(block.text):
         return BAD
     if len(block.text) < LONG_BLOCK:
         return UNDECIDED
     words = [word.strip(".,;:!?\"'()").lower() for word in block.text.split(" ")]
     stops = sum(word in STOP_WORDS for word in words)
-    return GOOD if block.region or stops >= MIN_STOP_SHARE * len(words) else BAD
+    return GOOD if stops >= MIN_STOP_SHARE * len(words) else BAD
 
 
 def _second_pass(blocks: list[Block], labels: list[int]) -> list[int]:
-    """Give undecided blocks the label of the nearest decided one.
+    """Give undecided blocks, all outside articles, the label of the nearest decided one there.
 
-    Neighbours count within the same article only, and what markup excludes
-    says nothing about the text beside it there. A tie, or no neighbour at
-    all, makes a block good inside an article and bad outside.
+    A tie, or no neighbour at all, makes a block bad.
     """
-    nearest: list[list[tuple[float, int]]] = []
-    for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
-        seen: dict[int, tuple[int, int]] = {}
-        found = [(float("inf"), UNDECIDED)] * len(blocks)
+    final = list(labels)
+    outside = [i for i, block in enumerate(blocks) if not block.region]
+    nearest: dict[int, list[tuple[float, int]]] = {i: [] for i in outside if labels[i] == UNDECIDED}
+    for order in (outside, outside[::-1]):
+        seen = None
         for i in order:
-            region = blocks[i].region
-            if labels[i] == UNDECIDED:
-                if region in seen:
-                    found[i] = (abs(i - seen[region][0]), seen[region][1])
-            elif not (region and blocks[i].skipped):
-                seen[region] = (i, labels[i])
-        nearest.append(found)
-    final = []
-    for i, label in enumerate(labels):
-        if label == UNDECIDED:
-            (before, left), (after, right) = nearest[0][i], nearest[1][i]
-            label = left if before < after else right if after < before else left if left == right else UNDECIDED
-            if label == UNDECIDED:
-                label = GOOD if blocks[i].region else BAD
-        final.append(label)
+            if labels[i] != UNDECIDED:
+                seen = i
+            elif seen is not None:
+                nearest[i].append((abs(i - seen), labels[seen]))
+    for i, found in nearest.items():
+        final[i] = min(found, default=(0, BAD))[1]
     return final
 
 
 def extract_main_text(html: str) -> str:
     """The main text of one page, one block per line."""
     parser = _Blocks()
-    parser.feed(html)
+    # A comment without an end would be searched for again and again.
+    opened = html.find("<!--", html.rfind("-->") + 1)
+    parser.feed(html if opened < 0 else html[:opened])
     parser.close()
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .spans import count_kind, listing, of_kind, pattern_spans
+from .spans import count_kind, drop_overlapping, listing, of_kind, pattern_spans
 from .texts import read_documents, staged, whole_text
 
 ASSIGNMENT = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -74,9 +74,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   "span.start", "span.kind_order", "span.end", "span.kind", "repositories", "owners",
                   (F.col("owners") <= max_owners).alias("live")))).alias("judged")))
 
-    named = F.filter("judged", lambda s: s["kind"] != "random")
-    shown = F.filter("judged", lambda s: (s["kind"] != "random") | (s["live"] & ~F.exists(
-        named, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+    shown = drop_overlapping(F.filter("judged", lambda s: (s["kind"] != "random") | s["live"]),
+                             lambda s: s["kind"] != "random")
     rows = found.select(F.col("doc").alias(id_col), F.col("text_key").alias("row_key"))
     return (rows.join(judged, rows[id_col].eqNullSafe(judged["doc"])
                       & (rows["row_key"] == judged["text_key"]), "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 
 import numpy as np
@@ -33,6 +34,25 @@ def test_page_without_article_needs_stop_words():
     assert main_text.extract_main_text(html) == f"{prose}\nBrief.\n{prose}"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><h1>Title</h1><p>Intro.</p><p><a>Read the whole long report of the committee here</a></p><p>End.</p>"
+     "</article>", "Title\nIntro.\nRead the whole long report of the committee here\nEnd."),
+    ('<article><p class="share-price">Shares rose.</p><p class="social-policy">A new law.</p>'
+     '<p class="share-buttons">Tweet</p><p class="commentList">Nice!</p><div id="site_footer">Legal</div></article>',
+     "Shares rose.\nA new law."),
+    ('<main><div class="story related-articles">More</div><p>Text <a>with</a> <a>links</a></p></main>', "Text with links"),
+    ("<article><p>a<p><a>x</a></article><p>short</p><nav>n</nav>", "a\nx")])
+def test_everything_in_an_article_but_furniture_is_kept(html, text):
+    assert main_text.extract_main_text(html) == text
+
+
+@pytest.mark.parametrize("part", ["<div></p>", "<!-- ", "<a>", "</b>", "<p>x</div>", "<!--x--><li>"])
+def test_broken_pages_of_a_megabyte_take_seconds(part):
+    start = time.process_time()
+    main_text.extract_main_text("<article>start" + part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 @pytest.mark.parametrize("html", ["", "<", "&", "<p", "plain", "</p></p>", "<a><a><li>", "<article>", "<p>" * 30000])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(main_text.extract_main_text(html), str)
