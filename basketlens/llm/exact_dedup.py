@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import read_documents, staged, staged_ids, whole_text
+from .texts import drop_rows, read_documents, staged, whole_text
 
 #: Code points of a text's beginning that the second refinement hashes.
 PREFIX_CHARS = 256
@@ -59,14 +59,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are kept, with all their columns.
 
-    The texts are shuffled only if very many documents are dropped.
+    Of several rows with the same id and text, one stays.
     """
-    dropped = staged_ids(duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
-                         .select(F.col(id_col).alias("dropped_id"),
-                                 F.col("text_sha256").alias("dropped_sha256")), "dropped-copies")
-    digest = F.sha2(normalised(whole_text(text_col)), 256)
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"])
-                     & (digest == dropped["dropped_sha256"]), "left_anti")
+    found = duplicate_groups(docs, id_col, text_col).withColumnRenamed(id_col, "same_id")
+    names = ["same_id", "text_sha256"]
+    repeated = found.where("kept AND group_size > 1").groupBy(*names).count().where("count > 1")
+    return drop_rows(docs, found.where("NOT kept").select(*names).distinct(), repeated.select(*names),
+                     {"same_id": docs[id_col], "text_sha256": F.sha2(normalised(whole_text(text_col)), 256)})
 
 
 def exact_duplicates_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,8 +159,12 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     Returns one row per input row: the id, ``held_out`` and ``score`` (0 to 1,
     higher is better). Empty and missing texts are scored like others. If an
-    id has several labels, each counts; a missing id is never learned from.
+    id has several labels, each counts; a missing id is never learned from. No
+    documents give no rows; documents without labels of both classes raise a
+    ValueError.
     """
+    if docs.isEmpty():
+        return docs.select(id_col, held_out(F.col(id_col)).alias("held_out"), F.lit(None).cast("double").alias("score"))
     rows = staged(docs.select(F.col(id_col).alias("doc"), statistics_column(
         whole_text(text_col)).alias("statistics")), "text-statistics")
     model = _fit_on_ids(rows, labels)
@@ -178,8 +182,10 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = T
     """The documents that score at least ``threshold``, with all their columns.
 
     The statistics are computed once to learn and once to filter, so that no
-    text is shuffled.
+    text is shuffled. No documents leave none.
     """
+    if docs.isEmpty():
+        return docs
     statistics = statistics_column(whole_text(text_col))
     model = _fit_on_ids(docs.select(F.col(id_col).alias("doc"), statistics.alias("statistics")), labels)
     return docs.where(score_column(statistics, model) >= threshold)

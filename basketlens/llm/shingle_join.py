@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .texts import read_documents, staged, staged_ids
+from .texts import drop_rows, read_documents, staged, staged_ids
 from .word_hashes import WordHasher, mix, shingles
 
 #: Sizes at which the number of parts changes.
@@ -137,7 +137,7 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: the id, and the size and hash of its set."""
+    """Per row: the id, the hash of its text, and the size and hash of its set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
@@ -147,11 +147,12 @@ def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
                 sizes.append(len(tokens))
                 keys.append(set_key(tokens))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                names=["doc", "n_shingles", "set_key"])
+                [batch.column("doc"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                names=["doc", "text_key", "n_shingles", "set_key"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc {kind}, n_shingles long, set_key long")
+    return docs.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        describe, f"doc {kind}, text_key long, n_shingles long, set_key long")
 
 
 def _set_signatures(docs: DataFrame, size: int, percent: int, common: Broadcast) -> DataFrame:
@@ -303,8 +304,8 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     white space, A-Z in lower case); a shorter text is one sequence, and a
     text without words has an empty set and no links. Returns one row per
     input row: the id, ``n_shingles``, ``n_links`` (other sets it is linked
-    with; copies are one set) and ``component_id``, the smallest id reachable
-    by links. Rows without an id are compared when another row has their set.
+    with; copies are one set), ``component_id``, the smallest id reachable by
+    links, and ``text_key``, a hash of the text. Rows without an id are compared when another row has their set.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -321,7 +322,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     roots = connected_components(links.select("node", "other"))
     counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))
 
-    rows = (sets.select("doc", "n_shingles", "set_key")
+    rows = (sets.select("doc", "text_key", "n_shingles", "set_key")
             .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
             .join(counts.withColumnRenamed("node", "set_key"), "set_key", "left")
             .withColumn("root", F.coalesce("root", "set_key")))
@@ -329,16 +330,21 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
         F.min("doc").alias("component_id"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
     return rows.join(lowest, "root", "left").select(
         F.col("doc").alias(id_col), "n_shingles", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-        F.coalesce("component_id", "doc").alias("component_id"))
+        F.coalesce("component_id", "doc").alias("component_id"), "text_key")
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates of a smaller id, with all their columns."""
-    joined = join_similar(docs, size, percent, id_col, text_col)
-    dropped = staged_ids(joined.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(),
-                         "near-duplicates")
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """The documents without near duplicates of a smaller id, with all their columns.
+
+    Another text under the id of a near duplicate stays. Of several rows with
+    the same id and text, one stays.
+    """
+    joined = join_similar(docs, size, percent, id_col, text_col).withColumnRenamed(id_col, "same_id")
+    smallest = F.col("same_id").eqNullSafe(F.col("component_id"))
+    repeated = joined.where(smallest).groupBy("same_id", "text_key").count().where("count > 1").drop("count")
+    return drop_rows(docs, joined.where(~smallest & F.col("same_id").isNotNull()).select("same_id", "text_key").distinct(),
+                     repeated, {"same_id": docs[id_col], "text_key": F.xxhash64(text_col)})
 
 
 def similar_documents_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,25 @@ def staged_ids(df: DataFrame, label: str) -> DataFrame:
     return sized_side(staged(df, label), BROADCAST_IDS).frame
 
 
+def drop_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """``docs`` without the rows in ``dropped`` and with one of each in ``repeated``.
+
+    Both lists hold the columns that ``keys`` names, and ``keys`` says how a
+    row of ``docs`` gets them. Texts are shuffled only if a list is very long.
+    """
+    def listed(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+        same = [value.eqNullSafe(found[name]) for name, value in keys.items()]
+        return rows.join(found, same, how)
+
+    dropped, repeated = staged_ids(dropped, "dropped-rows"), staged_ids(repeated, "repeated-rows")
+    left = listed(docs, dropped, "left_anti")
+    if repeated.isEmpty():
+        return left
+    row = F.struct(*docs.columns)
+    once = listed(left, repeated, "left_semi").groupBy(*keys.values()).agg(F.any_value(row).alias("row"))
+    return listed(left, repeated, "left_anti").unionByName(once.select("row.*"))
+
+
 def slices_by_size(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     """Cut a batch into runs of rows of about ``limit`` bytes; a longer text is alone."""
     start, size = 0, 0

@@ -29,7 +29,7 @@ def test_exact_groups_by_hand(spark):
                     (8, 8, 2, True), (9, 8, 2, False), (10, 10, 2, True), (11, 10, 2, False)}
     left = exact_dedup.drop_exact_copies(docs)
     assert left.columns == docs.columns
-    assert sorted(r["doc_id"] for r in left.collect()) == [2, 2, 4, 7, 8, 10]
+    assert sorted(r["doc_id"] for r in left.collect()) == [2, 4, 7, 8, 10]
 
 
 def test_lines_by_hand(spark):

@@ -106,6 +106,29 @@ def test_each_statement_counts_on_its_own(text, score):
     assert (found["labels"], found["score"]) == (["gpl-3"], score)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under the GNU GPL version 2 or later.", ["gpl-2"]), ("GNU GPL version 2 or later", ["gpl-2"]),
+    ("GPLv3", ["gpl-3"]), ("LGPL-2.1+", ["lgpl-2.1"]), ("Apache License v2.0", ["apache-2"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 license", ["cc-by-sa"]),
+    ("it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version.", ["gpl", "gpl-3"]),
+    ("This program is MIT licensed.", ["mit"]), ("under the terms of the Artistic License", ["artistic"]),
+    ("you may not use this file except in compliance with the License.", ["apache-2"]),
+    ("All advertising materials mentioning features or use of this software must say so", ["bsd-4-clause"])])
+def test_real_notices(text, labels):
+    assert licenses.license_statements(text)["labels"] == labels
+
+
+@pytest.mark.parametrize("text", [
+    "Published by MIT Press in Cambridge", "courses offered by MIT", "MIT licensed the patent to a company",
+    "The director took artistic license with the story", "He lost his driving license", "A boost for software makers",
+    "The zoo is licensed to keep a python", "Restart apache 2 times", "The isc meeting is open to the public",
+    "an open database of birds", "the public domain name system", "Eclipse public viewing at 2", "Perl 5 and GPL players",
+    "the expat community in Berlin", "They provided software under pressure", "She is available by phone"])
+def test_ordinary_sentences_have_no_license(text):
+    assert licenses.license_statements(text)["labels"] == []
+
+
 @pytest.mark.parametrize("label, keyword, name", [
     (label, keyword, name) for label, keyword, names in licenses.LICENSES for name in names])
 def test_each_name_holds_its_keyword(label, keyword, name):

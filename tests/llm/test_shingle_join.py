@@ -131,8 +131,11 @@ def test_one_of_each_stays_and_odd_rows(spark):
         "doc_id long, text string").selectExpr("*", "1 AS root", "2 AS links", "3 AS doc")
     kept = shingle_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 4, 7, 8]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 7, 8]
     assert shingle_join.join_similar(docs.limit(0)).count() == 0
     repeated = spark.createDataFrame([(1, text), (1, text), (1, "unlike"), (2, text + " end")], docs.schema[:2])
     assert sorted((r["doc_id"], r["n_links"], r["component_id"]) for r in shingle_join.join_similar(
         repeated).collect()) == [(1, 0, 1), (1, 1, 1), (1, 1, 1), (2, 1, 1)]
+    # A near copy goes, but not the unlike text under its id.
+    mixed = spark.createDataFrame([(1, text), (2, text + " end"), (2, "unlike")], docs.schema[:2])
+    assert sorted(tuple(r) for r in shingle_join.keep_one_of_each(mixed).collect()) == [(1, text), (2, "unlike")]
