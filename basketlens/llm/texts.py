@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,15 +79,3 @@ def drop_rows(docs: DataFrame, dropped: DataFrame, repeated: DataFrame, keys: di
     row = F.struct(*docs.columns)
     once = listed(left, repeated, "left_semi").groupBy(*keys.values()).agg(F.any_value(row).alias("row"))
     return listed(left, repeated, "left_anti").unionByName(once.select("row.*"))
-
-
-def slices_by_size(texts: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut a batch into runs of rows of about ``limit`` bytes; a longer text is alone."""
-    start, size = 0, 0
-    for row, length in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
-        if row > start and size + length > limit:
-            yield start, row
-            start, size = row, 0
-        size += int(length)
-    if start < len(texts):
-        yield start, len(texts)

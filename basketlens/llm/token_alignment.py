@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .texts import read_documents, slices_by_size, staged, staged_ids
+from .batches import slices_by_size
+from .texts import read_documents, staged, staged_ids
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"

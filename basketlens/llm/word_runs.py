@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import slices_by_size
+from .batches import slices_by_size
 
 #: Repetitions that make a run, and the words it has at least.
 MIN_REPEATS = 4
