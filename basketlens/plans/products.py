@@ -1,4 +1,4 @@
-"""What is known about products: a clean catalog, companions, and prices far off the usual."""
+"""What is known about products: a clean catalog, companions, trends, and prices far off the usual."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.network import ipv4_to_long
+from ..functions.timeutil import utc_date
+from ..operators.broadcast import sized_side
 from ..operators.range_join import once
 from ..operators.topk import top_k_per_group
 from ..session import stored
@@ -49,7 +51,8 @@ def price_outliers(purchases: DataFrame, reach: str = "1.5") -> DataFrame:
 
     Far is more than ``reach`` times the distance between the quartiles. These
     are exact: they are read off the number of purchases per distinct price,
-    so a popular product costs no more than its distinct prices.
+    so a popular product costs no more than its distinct prices. Purchases are
+    compared where they lie unless there are too many products to broadcast.
     """
     counts = purchases.where("price IS NOT NULL").groupBy("product", "price").agg(
         F.count(F.lit(1)).alias("n"))
@@ -63,6 +66,7 @@ def price_outliers(purchases: DataFrame, reach: str = "1.5") -> DataFrame:
     margin = F.lit(reach).cast("decimal(4,2)") * (F.col("q3") - F.col("q1"))
     usual = quartiles.select("priced", (F.col("q1") - margin).alias("usual_low"),
                              (F.col("q3") + margin).alias("usual_high"))
+    usual = sized_side(stored(usual, "usual-prices")).frame
     return (purchases.join(usual, F.col("product").eqNullSafe(F.col("priced")))
             .where("price < usual_low OR price > usual_high")
             .select(*purchases.columns, F.col("usual_low").cast("double").alias("usual_low"),
@@ -129,6 +133,34 @@ def products_bought_together(purchases: DataFrame, k: int = 10, least: int = 2,
             .select("product", "companion", "buyer_count", (F.col("buyer_count") / F.col("buyers")).alias("share")))
 
 
+def trending_products(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """For each day, at most ``k`` products whose share of all purchases rose most since the day before.
+
+    Days are UTC days of ``purchase_ts``; purchases without a product or a time
+    are left out, and so are days without purchases on the day before. Rises
+    are compared as whole numbers, so equal ones tie and go by product name.
+    """
+    counts = (purchases.where("product IS NOT NULL AND purchase_ts IS NOT NULL")
+              .groupBy(utc_date("purchase_ts").alias("day"), "product")
+              .agg(F.count(F.lit(1)).alias("purchase_count")))
+    totals = counts.groupBy("day").agg(F.sum("purchase_count").alias("total"))
+    totals = totals.join(totals.select(F.date_add("day", 1).alias("day"), F.col("total").alias("total_before")), "day")
+    last = F.lag(F.struct("day", "purchase_count")).over(Window.partitionBy("product").orderBy("day"))
+    compared = (counts.withColumn("last", last)
+                .withColumn("previous_count", F.when(F.col("last.day") == F.date_sub("day", 1),
+                                                     F.col("last.purchase_count")).otherwise(0))
+                # One row per calendar day, so never more than a few million.
+                .join(F.broadcast(totals), "day"))
+    # Both shares of a day over the same denominator, total * total_before.
+    wide = {name: F.col(name).cast("decimal(18,0)")
+            for name in ("purchase_count", "previous_count", "total", "total_before")}
+    rise = wide["purchase_count"] * wide["total_before"] - wide["previous_count"] * wide["total"]
+    rising = compared.withColumn("rise", rise).where("rise > 0")
+    return top_k_per_group(rising, ["day"], ["rise"], ["product"], k, number_col="position").select(
+        "day", "position", "product", "purchase_count", "previous_count",
+        (F.col("purchase_count") / F.col("total") - F.col("previous_count") / F.col("total_before")).alias("share_rise"))
+
+
 def build_product_catalog_at(spark: SparkSession, folder: str) -> DataFrame:
     """Clean name and main category for every product text."""
     return build_product_catalog(tables.purchases(spark, folder))
@@ -142,3 +174,8 @@ def price_outliers_at(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together_at(spark: SparkSession, folder: str) -> DataFrame:
     """Ten companions for every product, by the number of buyers of both."""
     return products_bought_together(tables.purchases(spark, folder))
+
+
+def trending_products_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products of each day that gained the most on the day before."""
+    return trending_products(tables.purchases(spark, folder))

@@ -57,3 +57,20 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + PURCHASE_ADDRESSES + """, baskets AS (
 )
 SELECT product, companion, buyer_count, buyer_count / buyers AS share
 FROM numbered JOIN buyers USING (product) WHERE n <= 10"""
+
+TRENDING_PRODUCTS_SQL = """
+WITH counts AS (
+  SELECT CAST(timezone('UTC', purchase_ts) AS DATE) AS day, product, count(*) AS n
+  FROM purchases WHERE product IS NOT NULL AND purchase_ts IS NOT NULL GROUP BY ALL
+), totals AS (
+  SELECT day, sum(n) AS total FROM counts GROUP BY day
+), compared AS (
+  SELECT c.day, c.product, c.n, coalesce(p.n, 0) AS before, t.total, b.total AS total_before
+  FROM counts c JOIN totals t ON t.day = c.day JOIN totals b ON b.day = c.day - 1
+  LEFT JOIN counts p ON p.day = c.day - 1 AND p.product = c.product
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n * total_before - before * total DESC, product) AS position
+  FROM compared WHERE n * total_before > before * total
+)
+SELECT day, position, product, n, before, n / total - before / total_before AS share_rise
+FROM numbered WHERE position <= 10"""
