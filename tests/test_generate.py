@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from basketlens import schemas
 from basketlens.functions.network import ipv4_to_long
-from basketlens.sources.generate import generate_purchases
+from basketlens.sources.generate import generate_like, generate_purchases
 
 # Made-up product and category lists.
 PRODUCTS = ["hat", "socks", "ring", "sneakers", "spoon", "jersey", "book", "lamp", "mug"]
@@ -35,3 +37,30 @@ def test_same_rows_for_any_partitioning(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     c = generate_purchases(spark, 3000, PRODUCTS, CATEGORIES, seed=4)
     assert sorted(map(tuple, a.collect())) != sorted(map(tuple, c.collect()))
+
+
+def test_rows_like_a_table_use_its_texts_evenly(spark):
+    n = 6000
+    rows = [(PRODUCTS[i % 9] if i % 50 else None, None, None, CATEGORIES[0 if i % 100 else i // 100 % 7], None, None)
+            for i in range(n)]
+    like = generate_like(spark.createDataFrame(rows, schemas.PURCHASES))
+    got = like.collect()
+    assert like.columns == ["id", *schemas.PURCHASES.fieldNames()]
+    assert sorted(r.id for r in got) == list(range(1, n + 1))
+    error = 3 * n ** 0.5
+    pairs = Counter((r["product"], r.category) for r in got)
+    assert set(pairs) == {(p, c) for p in PRODUCTS for c in CATEGORIES}
+    assert all(abs(count - n / 63) <= error for count in pairs.values())
+    assert abs(sum(r.price < 2500 for r in got) - n * 2500 / 5001) <= error
+    assert abs(sum(r.ip.startswith("1") for r in got) - n * 111 / 256) <= error
+
+    shuffled = spark.createDataFrame(rows[::-1], schemas.PURCHASES).repartition(5)
+    assert sorted(map(tuple, generate_like(shuffled).collect())) == sorted(map(tuple, got))
+    assert sorted(map(tuple, generate_like(shuffled, seed=1).collect())) != sorted(map(tuple, got))
+
+
+def test_rows_like_a_table_without_texts(spark):
+    empty = spark.createDataFrame([], schemas.PURCHASES)
+    assert generate_like(empty).count() == 0
+    bare = generate_like(spark.createDataFrame([(None,) * 6] * 3, schemas.PURCHASES)).collect()
+    assert [(r["product"], r.category) for r in bare] == [(None, None)] * 3
