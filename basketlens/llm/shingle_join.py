@@ -41,6 +41,8 @@ MAX_COMMON = 1_000_000
 COUNTED_AT_ONCE = 4_000_000
 #: Signatures that leave a worker at once, and sets whose copies it recognises.
 SIGNATURES_AT_ONCE = 200_000
+#: Signatures that a task puts in order, some 50 MB, so that it needs no disk for it.
+SIGNATURES_PER_TASK = 1_000_000
 REMEMBERED_SETS = 1_000_000
 #: Documents and shingles in a block of a large family.
 BLOCK_DOCUMENTS = 1000
@@ -71,6 +73,10 @@ def signatures(tokens: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
     all be empty only if both sets have many empty parts; such sets are cut
     once more with their common tokens, and if that leaves many empty parts
     too, these count as shared.
+
+    Each part before the first shared one holds a difference. So that one is
+    among the first parts of either set, one more than they can have
+    differences, and the others are left out.
     """
     size = len(tokens)
     if not size:
@@ -80,17 +86,19 @@ def signatures(tokens: np.ndarray, common: np.ndarray, percent: int) -> np.ndarr
     found = []
     smallest = -(-size * percent // 100)
     for level in range(bisect_right(SIZE_LEVELS, smallest), bisect_right(SIZE_LEVELS, size) + 1):
-        changes = (100 - percent) * (SIZE_LEVELS[level] - 1) // percent
+        largest = SIZE_LEVELS[level] - 1  # of the smaller of two sets that meet here
+        changes = (100 - percent) * largest // percent
+        enough = (100 - percent) * min(size, largest) // percent + 1
         spare = changes // 3 + 2
         parts = changes + 1 + spare
         for kind, part_of in enumerate((rare, tokens)):
             hashes, filled = _part_hashes(part_of, parts, _tag(level, kind))
-            found.append(hashes)
+            found.append(hashes[:enough])
             if parts - len(filled) <= spare:
                 break
         else:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
-            found.append(mix(empty * _ODD + _tag(level, 2)))
+            found.append(mix(empty[:enough] * _ODD + _tag(level, 2)))
     return np.concatenate(found)
 
 
@@ -192,6 +200,19 @@ def _set_signatures(docs: DataFrame, size: int, percent: int, common: Broadcast)
     return docs.select("text").mapInArrow(sign, "set_key long, signature long")
 
 
+def _ties(signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Tie every set that shares a signature to the lowest set with it: ``node`` and ``other``.
+
+    The signatures are dealt to as many tasks as their number needs.
+    """
+    size = F.col("n_shingles") * (100 - percent) / percent + 1
+    expected = sets.agg(F.sum(1.5 * size)).first()[0] or 0  # a set has signatures for one size level or two
+    same_part = "min(set_key) OVER (PARTITION BY signature ORDER BY set_key)"
+    return (signed.repartition(1 + int(expected) // SIGNATURES_PER_TASK, "signature")
+            .select(F.col("set_key").alias("node"), F.expr(same_part).alias("other"))
+            .where("node <> other").distinct())
+
+
 def link_sets(sets: list[np.ndarray], first: np.ndarray, within: bool,
               percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set, the later or other-block sets whose Jaccard index is high enough.
@@ -312,12 +333,7 @@ def join_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str
     common = spark.sparkContext.broadcast(common_shingles(docs, size))
     sets = staged(_shingle_sets(docs, size), "shingle-sets")
 
-    # Every set that shares a part is tied to the lowest set with that part.
-    same_part = "min(set_key) OVER (PARTITION BY signature ORDER BY set_key)"
-    ties = (_set_signatures(docs, size, percent, common)
-            .select(F.col("set_key").alias("node"), F.expr(same_part).alias("other"))
-            .where("node <> other").distinct())
-    families = connected_components(ties)
+    families = connected_components(_ties(_set_signatures(docs, size, percent, common), sets, percent))
     links = staged(_links(docs, sets, families, size, percent), "links")
     roots = connected_components(links.select("node", "other"))
     counts = links.groupBy("node").agg(F.sum("links").alias("n_links"))

@@ -114,6 +114,19 @@ def test_similar_sets_always_share_a_signature(percent):
             assert len(np.intersect1d(*signed))
 
 
+@pytest.mark.parametrize("size", [40, 300, 1000])
+def test_a_set_has_no_more_signatures_than_needed(size):
+    tokens = np.sort(mix(np.arange(size, dtype=np.uint64)))
+    sizes = shingle_join.SIZE_LEVELS
+    levels = 1 + sum(size * 80 // 100 < level <= size for level in sizes)
+    assert len(shingle_join.signatures(tokens, tokens[:0], 80)) <= levels * (size * 20 // 80 + 1)
+
+
+def test_signatures_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "SIGNATURES_PER_TASK", 50)
+    check(spark, varied_texts(3), 3, 80)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(3, 3), (50, 51), (51, 50)]
     chance = random.Random(1)
