@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from ..sources import csv_files, landed, tables
 from . import geo, network_reports, rankings
 
 WAREHOUSE_COLUMNS = ["product", "price", "purchase_ts", "category", "ip", "pd"]
+#: Small files that one task of a compaction opens, some seconds of work.
+FILES_PER_TASK = 5000
 
 
 def _sql_options(options: dict[str, str]) -> str:
@@ -202,6 +205,17 @@ def _visible_files(fs, folder) -> dict[str, object]:
             if status.isFile() and status.getPath().getName()[0] not in "._"}
 
 
+def _text_files(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, str]]:
+    """The lines of the files that a folder holds now, and the files' names and paths.
+
+    There may be very many files, so their paths are fetched with one call.
+    """
+    lines = spark.read.schema("value string").option("lineSep", "\n").text(folder)
+    paths = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", lines._jdf.inputFiles())
+    files = [unquote(path) for path in paths.split("\n") if path]
+    return lines.select("value"), {path.rsplit("/", 1)[1]: path for path in files}
+
+
 def _move_files(fs, path_of, files: dict[str, object], directory: str) -> None:
     """Move files into a day directory; none replaces another of its name."""
     for name, source in files.items():
@@ -223,7 +237,7 @@ def _read_names(fs, path) -> set[str] | None:
         stream.close()
 
 
-def _finish_swap(fs, path_of, base: str, run: str, day: str) -> bool:
+def _finish_swap(spark: SparkSession, fs, path_of, base: str, run: str, day: str) -> bool:
     """Bring a day whose old directory was moved aside to its final state.
 
     The compacted files take the place of those they were made from, and of no
@@ -244,8 +258,8 @@ def _finish_swap(fs, path_of, base: str, run: str, day: str) -> bool:
         if fs.exists(folder):
             _move_files(fs, path_of, _visible_files(fs, folder), directory)
     read = _read_names(fs, path_of(f"{base}/_compacting/{run}/read/{day}"))
-    late = {name: path for name, path in _visible_files(fs, old).items()
-            if read is not None and name not in read}
+    late = {} if read is None else {name: path_of(path) for name, path in _text_files(spark, old.toString())[1].items()
+                                    if name not in read}
     _move_files(fs, path_of, late, directory)
     return ready or bool(late)
 
@@ -264,7 +278,7 @@ def finish_interrupted_compactions(spark: SparkSession, root: str) -> list[str]:
         for status in fs.globStatus(path_of(f"{base}/_compacting/*/{kind}/*/*/*")) or []:
             *_, run, _, year, month, day = status.getPath().toString().split("/")
             swaps.add((run, f"{year}/{month}/{day}"))
-    return [f"{base}/events/{day}" for run, day in sorted(swaps) if _finish_swap(fs, path_of, base, run, day)]
+    return [f"{base}/events/{day}" for run, day in sorted(swaps) if _finish_swap(spark, fs, path_of, base, run, day)]
 
 
 def compact_day_partitions(spark: SparkSession, root: str,
@@ -273,7 +287,8 @@ def compact_day_partitions(spark: SparkSession, root: str,
     """Rewrite each landed day's small files into few large files, same layout.
 
     For each day directory the lines are rewritten (in a staging folder under
-    ``root/_compacting/<run>``) into ceil(size / target) files. Only after every
+    ``root/_compacting/<run>``) into ceil(size / target) files, or more where one
+    task would have to open more than FILES_PER_TASK. Only after every
     day is written are the directories swapped: the old directory is moved to
     ``root/_replaced/<run>`` and the new one renamed into place, so a reader
     never sees a day half rewritten. Files that land meanwhile stay in their
@@ -289,13 +304,14 @@ def compact_day_partitions(spark: SparkSession, root: str,
     fs = path_of(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def stage(day: str, directory: str) -> str | None:
-        read = _visible_files(fs, path_of(directory))
+        # The files are listed here, once; later ones are not read.
+        lines, read = _text_files(spark, directory)
         if not read:
             return None
         day = day.replace("-", "/")
-        size = sum(fs.getFileStatus(path).getLen() for path in read.values())
-        files = max(1, math.ceil(size / target_file_bytes))
-        (spark.read.option("lineSep", "\n").text([path.toString() for path in read.values()]).coalesce(files)
+        size = fs.getContentSummary(path_of(directory)).getLength()
+        files = max(1, math.ceil(size / target_file_bytes), math.ceil(len(read) / FILES_PER_TASK))
+        (lines.coalesce(files)
          .write.mode("errorifexists").option("lineSep", "\n").text(f"{base}/_compacting/{run}/events/{day}"))
         listing = fs.create(path_of(f"{base}/_compacting/{run}/read/{day}"))
         listing.write(bytearray("\n".join(read).encode()))
@@ -310,7 +326,7 @@ def compact_day_partitions(spark: SparkSession, root: str,
         fs.mkdirs(aside.getParent())
         if not fs.rename(path_of(f"{base}/events/{day}"), aside):
             raise RuntimeError(f"could not move events/{day} aside")
-        _finish_swap(fs, path_of, base, run, day)
+        _finish_swap(spark, fs, path_of, base, run, day)
     return compacted_lines(spark, root)
 
 

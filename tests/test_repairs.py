@@ -47,6 +47,18 @@ def test_file_that_lands_after_the_day_was_read_stays(spark, landed, monkeypatch
     assert lines(spark, landed) == expected("late")
 
 
+def test_many_small_files_are_shared_by_several_tasks(spark, landed, monkeypatch):
+    monkeypatch.setattr(warehouse, "FILES_PER_TASK", 3)
+    for name in ("with space.csv", "50%25.csv", "a+b=é.csv"):
+        (landed / DAY / name).write_text(f"{name}\n")
+    aside = stop_before_swap(spark, landed, monkeypatch)
+    (aside / "50%.csv").write_text("late\n")
+    assert len(warehouse.finish_interrupted_compactions(spark, str(landed))) == 1
+    assert lines(spark, landed) == expected("with space.csv", "50%25.csv", "a+b=é.csv", "late")
+    compacted = [f for f in os.listdir(landed / DAY) if f.startswith("part-")]
+    assert 1 < len(compacted) <= 3
+
+
 def test_day_that_appears_again_during_the_swap_keeps_all_lines(spark, landed, monkeypatch):
     stop_before_swap(spark, landed, monkeypatch)
     (landed / DAY).mkdir()
