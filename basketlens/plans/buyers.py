@@ -17,6 +17,8 @@ from .rankings import as_double
 
 #: Ranges into which distinct values are dealt before they are put in order.
 VALUE_RANGES = 200
+#: Purchases that a task splits into sessions, at some 300 MB of memory.
+PURCHASES_PER_TASK = 500_000
 SCORES = 5
 
 
@@ -34,13 +36,15 @@ def buyer_sessions(purchases: DataFrame, idle_minutes: int = 30) -> DataFrame:
 
     Purchases are first put in order within each hour of a buyer, so that a
     very busy address is spread over many tasks. The few pieces this leaves
-    per hour are then joined into sessions across hours.
+    per hour are then joined into sessions across hours. Each step is dealt to
+    as many tasks as the number of purchases needs.
     """
+    tasks = 1 + purchases.count() // PURCHASES_PER_TASK
     idle = F.expr(f"INTERVAL {int(idle_minutes)} MINUTES")
     moments = (purchases_of_buyers(purchases)
-               .groupBy("address", "purchase_ts", "product")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("money"))
-               .withColumn("hour", F.date_trunc("hour", "purchase_ts")))
+               .withColumn("hour", F.date_trunc("hour", "purchase_ts")).repartition(tasks, "address", "hour")
+               .groupBy("address", "hour", "purchase_ts", "product")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("money")))
 
     in_hour = Window.partitionBy("address", "hour").orderBy("purchase_ts")
     earlier = F.lag("purchase_ts").over(in_hour)
@@ -52,7 +56,7 @@ def buyer_sessions(purchases: DataFrame, idle_minutes: int = 30) -> DataFrame:
                       F.sum("n").alias("n"), F.sum("money").alias("money")))
 
     pieces = pieces_of.groupBy("address", "hour", "piece").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")).repartition(tasks, "address")
     by_buyer = Window.partitionBy("address").orderBy("first_ts")
     before = F.lag("last_ts").over(by_buyer)
     sessions = (pieces.withColumn("opens", F.when(
@@ -60,7 +64,9 @@ def buyer_sessions(purchases: DataFrame, idle_minutes: int = 30) -> DataFrame:
                 .select("address", "hour", "piece",
                         F.last("opens", ignorenulls=True).over(by_buyer).alias("session_start")))
 
-    return (pieces_of.join(sessions, ["address", "hour", "piece"])
+    piece = ["address", "hour", "piece"]
+    return (pieces_of.repartition(tasks, *piece).join(sessions.repartition(tasks, *piece), piece)
+            .repartition(tasks, "address", "session_start")
             .groupBy("address", "session_start", "product")
             .agg(F.max("last_ts").alias("last_ts"), F.sum("n").alias("n"), F.sum("money").alias("money"))
             .groupBy("address", "session_start")

@@ -37,6 +37,18 @@ def test_sessions_cross_hours_and_end_after_half_an_hour(spark):
         (first + 1, _at(10, 0), _at(10, 0), 1, 1, None)]
 
 
+def test_more_purchases_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(buyers, "PURCHASES_PER_TASK", 20)
+    rows = _purchases(spark, [("tea", "1", _at(hour, minute), "food", f"10.0.0.{ip}")
+                              for ip in range(20) for hour in (9, 10, 12) for minute in (0, 25, 50)])
+    found = buyers.buyer_sessions(rows)
+    assert found.rdd.getNumPartitions() == 10
+    first = 10 * 2 ** 24
+    assert sorted(tuple(r) for r in found.collect()) == sorted(
+        (first + ip, _at(start, 0), _at(end, 50), n, 1, float(n))
+        for ip in range(20) for start, end, n in ((9, 10, 6), (12, 12, 3)))
+
+
 def test_buyers_with_equal_values_share_a_score(spark):
     rows = _purchases(spark, [("tea", str(money), _at(9, 0), "food", f"10.0.0.{i}")
                               for i, money in enumerate([1, 2, 2, 4, 5])])
